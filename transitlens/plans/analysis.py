@@ -109,7 +109,7 @@ class Analysis:
 
     @cached_property
     def requests(self) -> DataFrame:
-        return request_daily_counts(self.table("request_log"), self.config.start_date, None)
+        return request_daily_counts(self.table("request_log"), self.config.start_date)
 
     @cached_property
     def survey(self) -> DataFrame:

@@ -412,3 +412,47 @@ def request_daily_counts_range(spark: SparkSession, data_dir: str, start: dt.dat
     """Daily request counts between two inclusive dates."""
     from transitlens.sources.requests import request_daily_counts as _rdc
     return _rdc(_a(spark, data_dir).table("request_log"), start, end)
+
+
+# --- streams ----------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    import uuid
+
+    from transitlens.session import shared_work_dir
+    run = f"{shared_work_dir(spark)}/streams/{name}/{uuid.uuid4().hex}"
+    return f"{run}/table", f"{run}/checkpoint"
+
+
+def daily_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the incident stream over everything landed so far, then read the daily table."""
+    from transitlens.streaming.daily import read_daily_facts, start_daily_facts_stream
+    table, ckpt = _stream_dirs(spark, "daily_facts")
+    q = start_daily_facts_stream(spark, f"{data_dir.rstrip('/')}/incident_log.parquet", table, ckpt)
+    q.awaitTermination()
+    return read_daily_facts(spark, table)
+
+
+def request_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the request stream over everything landed so far, then read the daily table."""
+    from transitlens.streaming.daily import read_request_counts, start_request_counts_stream
+    table, ckpt = _stream_dirs(spark, "request_counts")
+    q = start_request_counts_stream(spark, f"{data_dir.rstrip('/')}/request_log.parquet", table, ckpt)
+    q.awaitTermination()
+    return read_request_counts(spark, table)
+
+
+# --- layered refresh and stored side results ---------------------------------------
+
+def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh bronze, silver and gold under the shared work folder; return gold joined facts."""
+    from transitlens.plans.refresh import run_layers
+    from transitlens.session import shared_work_dir
+    a = _a(spark, data_dir)
+    joined, _ = run_layers(spark, a.raw_incidents, a.raw_weather, f"{shared_work_dir(spark)}/layers")
+    return joined
+
+
+def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from transitlens.plans.findings import findings_report as _findings
+    return _findings(spark, data_dir)

@@ -13,11 +13,19 @@ from transitlens.functions.dates import parse_iso_timestamp
 REQUEST_COUNT_COLUMNS = ("date", "complaint_count", "total_count", "information_count")
 
 
-def request_dates(log: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Kept requests with their creation date; bad stamps and dates out of range drop."""
+TODAY = "today"
+
+
+def request_dates(log: DataFrame, start: dt.date | None, end: dt.date | str | None = TODAY) -> DataFrame:
+    """Kept requests with their creation date; bad stamps and dates out of range drop.
+
+    ``end`` is an inclusive date, ``"today"``, or None for no upper bound.
+    """
     date = F.to_date(parse_iso_timestamp(F.col("dds_date_creation")))
-    upper: Column = F.current_date() if end is None else F.lit(end)
-    keep = date.isNotNull() & (date <= upper)
+    keep = date.isNotNull()
+    if end is not None:
+        upper: Column = F.current_date() if end == TODAY else F.lit(end)
+        keep = keep & (date <= upper)
     if start is not None:
         keep = keep & (date >= F.lit(start))
     return log.select(date.alias("date"), "nature", "source_extract").where(keep)
@@ -41,11 +49,11 @@ def count_requests(dated: DataFrame) -> DataFrame:
 def request_daily_counts(
     log: DataFrame,
     start: dt.date | None = dt.date(2019, 1, 1),
-    end: dt.date | None = None,
+    end: dt.date | str | None = TODAY,
 ) -> DataFrame:
     """Requests per creation date over both extracts; ids are not deduplicated.
 
-    ``end`` defaults to today; both bounds are inclusive.
+    ``end`` defaults to today (None: unbounded); both bounds are inclusive.
     """
     return count_requests(request_dates(log, start, end))
 
