@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 
 def parse_iso_date(text: Column) -> Column:
     """Strict ``yyyy-MM-dd`` parse; other shapes and impossible dates give NULL."""
-    return F.when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd")
-    )
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
 
 
 def parse_iso_timestamp(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` or the same with a space; other text gives NULL."""
     ok = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$")
-    return F.when(
-        ok,
-        F.try_to_timestamp(F.regexp_replace(text, " ", "T"), F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-    )
+    return F.when(ok, text.try_cast("timestamp_ntz"))
 
 
 def monday_zero_weekday(date: Column) -> Column:
@@ -42,5 +37,6 @@ def season_label(date: Column, winter: Sequence[int], summer: Sequence[int]) ->
 
 def decimal_number(text: Column) -> Column:
     """Trimmed decimal text as a double; blank, ``M``, ``NaN`` and other text give NULL."""
-    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    from transitlens.functions.text import UNICODE_SPACE
+    t = F.btrim(text, F.lit(UNICODE_SPACE))
     return F.when(t.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), t.cast("double"))

@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (Java's (?U)\s) plus the file/group/record/unit separators
-# that Python's str.strip also removes, and the byte-order mark at the start.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}\x{FEFF}]+|[\s\x{1C}-\x{1F}]+$"
+# Unicode white space (the characters Python's str.strip removes), and the
+# byte-order mark that may open a value.
+UNICODE_SPACE = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+))
+BOM = "\ufeff"
 
 # cp1252 characters of the 0x80-0x9F block, and the Latin-1 code points of the
 # same bytes; translating one to the other lets a Latin-1 encode stand for cp1252.
@@ -25,7 +30,8 @@ _CP1252_BYTES = "".join(
 def clean_text(col: Column | str) -> Column:
     """Strip Unicode white space and a leading byte-order mark; blank becomes NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.nullif(F.regexp_replace(c, _EDGE_SPACE, ""), F.lit(""))
+    stripped = F.rtrim(F.ltrim(c, F.lit(UNICODE_SPACE + BOM)), F.lit(UNICODE_SPACE))
+    return F.nullif(stripped, F.lit(""))
 
 
 def repair_text(col: Column | str) -> Column:

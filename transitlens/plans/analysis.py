@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +26,24 @@ from transitlens.sources.tables import read_table
 class Analysis:
     """Named intermediate tables of one run, each a lazy DataFrame."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG,
+                 materialize: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.config = config
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Keep a day-level table for reuse by every analysis of this run.
+
+        Day-level tables have at most one row per date (and line or cause), so
+        keeping them costs little, while every later use reads the kept rows
+        instead of rescanning the logs. The lineage (scan, clean, aggregate) is
+        short, so a lost executor's blocks are rebuilt from the scan.
+        """
+        if not self.materialize:
+            return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -48,20 +63,20 @@ class Analysis:
 
     @cached_property
     def weather(self) -> DataFrame:
-        return clean_weather(self.raw_weather, self.config)
+        return self._keep(clean_weather(self.raw_weather, self.config))
 
     # gold
     @cached_property
     def daily(self) -> DataFrame:
-        return facts.daily_facts(self.incidents)
+        return self._keep(facts.daily_facts(self.incidents))
 
     @cached_property
     def line_daily(self) -> DataFrame:
-        return facts.line_daily_facts(self.incidents)
+        return self._keep(facts.line_daily_facts(self.incidents))
 
     @cached_property
     def cause_daily(self) -> DataFrame:
-        return facts.cause_daily_counts(self.incidents, self.config)
+        return self._keep(facts.cause_daily_counts(self.incidents, self.config))
 
     @cached_property
     def trimmed(self) -> DataFrame:
@@ -78,9 +93,9 @@ class Analysis:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return cal.calendar_dimension(self.incidents, self.table("holiday_calendar"),
-                                      self.table("event_windows"), self.home_games,
-                                      self.config.start_date)
+        return self._keep(cal.calendar_dimension(self.daily, self.table("holiday_calendar"),
+                                                 self.table("event_windows"), self.home_games,
+                                                 self.config.start_date))
 
     @cached_property
     def daily_calendar(self) -> DataFrame:
@@ -109,7 +124,7 @@ class Analysis:
 
     @cached_property
     def requests(self) -> DataFrame:
-        return request_daily_counts(self.table("request_log"), self.config.start_date)
+        return self._keep(request_daily_counts(self.table("request_log"), self.config.start_date))
 
     @cached_property
     def survey(self) -> DataFrame:
