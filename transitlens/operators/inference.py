@@ -126,7 +126,10 @@ def lift_test(
             "reps", F.least(F.lit(block_size), F.lit(reps) - F.col("block") * block_size))
 
     work = blocks(_BOOT, n_boot).unionByName(blocks(_PERM, n_perm))
-    work = work.repartition("gkey", "kind", "block")
+    # An explicit partition count: the block table is small in bytes but heavy in
+    # CPU, so it must not be coalesced into a few partitions.
+    slots = 2 * sample.sparkSession.sparkContext.defaultParallelism
+    work = work.repartition(slots, "gkey", "kind", "block")
     seed = config.seed
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -42,15 +42,18 @@ def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _a(spark, data_dir).line_daily
+    from transitlens.operators.facts import line_daily_facts as _line_daily
+    return _line_daily(_a(spark, data_dir).incidents)
 
 
 def trimmed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _a(spark, data_dir).trimmed
+    from transitlens.operators.facts import trim_partial_month
+    return trim_partial_month(_a(spark, data_dir).daily)
 
 
 def cause_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _a(spark, data_dir).cause_daily
+    from transitlens.operators.facts import cause_daily_counts as _cause_daily
+    return _cause_daily(_a(spark, data_dir).incidents)
 
 
 def flatten_weather_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators.inference import TEST_COLUMNS, lift_test
-from transitlens.operators.weather import lagged_flag
 from transitlens.plans.analysis import Analysis
 
 
@@ -61,9 +60,8 @@ def headline_sample(a: Analysis) -> DataFrame:
                          "incident_count", F.col("is_home_game")))
     parts.append(_sample(a.trimmed_calendar, "holiday_network", "Holiday, network",
                          "incident_count", F.col("is_holiday")))
-    lag2 = a.trimmed_flags.withColumn("_lag2", lagged_flag("snow_day_flag", 2))
-    parts.append(_sample(lag2, "snow_lag_d2", "Snow two incident days earlier, network",
-                         "incident_count", F.col("_lag2")))
+    parts.append(_sample(a.day_context.where("in_trimmed"), "snow_lag_d2",
+                         "Snow two incident days earlier, network", "incident_count", F.col("snow_lag_2")))
     parts.append(line_game_sample(a).drop("line_name"))
     parts.append(line_snow_sample(a).drop("line_name"))
     out = parts[0]
