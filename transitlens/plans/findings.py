@@ -25,6 +25,12 @@ def long_form(df: DataFrame, section: str, subject: str | None, metrics: Sequenc
 
 
 def findings_report(spark: SparkSession, data_dir: str, with_tests: bool = True) -> DataFrame:
+    """Headline numbers of every section; the sections share one set of day-level tables."""
+    with jobs.shared_analysis(spark, data_dir):
+        return _sections(spark, data_dir, with_tests)
+
+
+def _sections(spark: SparkSession, data_dir: str, with_tests: bool) -> DataFrame:
     parts = [
         long_form(jobs.dataset_snapshot(spark, data_dir), "dataset", None,
                   ["incident_rows", "multi_line_share"]),

@@ -7,6 +7,7 @@ grows with the incident and request logs it reads.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,26 @@ from transitlens.sources.schedule import game_type_counts as _game_type_counts
 from transitlens.sources.weather_json import flatten_weather_pages as _flatten_weather_pages
 
 
+_shared: dict[tuple[int, str], Analysis] = {}
+
+
 def _a(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG) -> Analysis:
-    return Analysis(spark, data_dir, config)
+    shared = _shared.get((id(spark), data_dir))
+    return shared if shared is not None else Analysis(spark, data_dir, config)
+
+
+@contextmanager
+def shared_analysis(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG):
+    """Let every job called inside the block reuse one ``Analysis`` of ``data_dir``.
+
+    A report that runs many jobs then builds and stores the day-level tables once.
+    """
+    key = (id(spark), data_dir)
+    _shared[key] = Analysis(spark, data_dir, config)
+    try:
+        yield _shared[key]
+    finally:
+        del _shared[key]
 
 
 # --- silver and gold tables -------------------------------------------------------
