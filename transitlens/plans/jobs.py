@@ -7,10 +7,12 @@ grows with the incident and request logs it reads.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
 from transitlens.operators import context, lifts, profiles, reliability, slices
@@ -21,9 +23,20 @@ from transitlens.operators.weather import FLAG_COLUMNS
 from transitlens.plans import significance as sig
 from transitlens.plans.analysis import Analysis
 from transitlens.sources.schedule import game_type_counts as _game_type_counts
+from transitlens.sources.store import (export_csv, materialize_if_absent, read_csv_table, read_layer,
+                                       write_layer)
 from transitlens.sources.weather_json import flatten_weather_pages as _flatten_weather_pages
 
 
+HOME_GAMES_SCHEMA = StructType([
+    StructField("date", DateType()), StructField("opponent", StringType()),
+    StructField("game_type", StringType()), StructField("season_id", StringType()),
+])
+REQUEST_COUNTS_SCHEMA = StructType([
+    StructField("date", DateType()), StructField("complaint_count", LongType()),
+    StructField("total_count", LongType()), StructField("information_count", LongType()),
+])
+
 _shared: dict[tuple[int, str], Analysis] = {}
 
 
@@ -46,14 +59,28 @@ def shared_analysis(spark: SparkSession, data_dir: str, config: AnalysisConfig =
         del _shared[key]
 
 
+# --- where jobs keep what they write -------------------------------------------------
+
+def _store_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder for tables derived from ``data_dir``, under the shared work folder."""
+    from transitlens.session import shared_work_dir
+    return f"{shared_work_dir(spark)}/stored/{hashlib.sha1(data_dir.encode('utf-8')).hexdigest()[:16]}"
+
+
 # --- silver and gold tables -------------------------------------------------------
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _a(spark, data_dir).incidents
+    """Clean the incident export and write it as the silver incidents table."""
+    root = _store_root(spark, data_dir)
+    write_layer(_a(spark, data_dir).incidents, root, "silver", "clean_incidents")
+    return read_layer(spark, root, "silver", "clean_incidents")
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _a(spark, data_dir).weather
+    """Clean the daily weather file and write it as the silver weather table."""
+    root = _store_root(spark, data_dir)
+    write_layer(_a(spark, data_dir).weather, root, "silver", "clean_weather")
+    return read_layer(spark, root, "silver", "clean_weather")
 
 
 def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +103,29 @@ def cause_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_weather_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flatten_weather_pages(_a(spark, data_dir).table("weather_pages"))
+    """Flatten the landed weather pages and export them as CSV with ISO dates."""
+    rows = _flatten_weather_pages(_a(spark, data_dir).table("weather_pages"))
+    path = f"{_store_root(spark, data_dir)}/export/weather_daily_csv"
+    export_csv(rows, path)
+    return read_csv_table(spark, path, rows.schema)
 
 
-def extract_home_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _a(spark, data_dir).home_games
+def extract_home_games(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """Home games, stored as CSV and reused on later calls unless ``refresh``."""
+    a = _a(spark, data_dir)
+    path = f"{_store_root(spark, data_dir)}/export/home_games_csv"
+    return materialize_if_absent(spark, path, HOME_GAMES_SCHEMA, lambda: a.home_games, refresh)
 
 
 def game_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _game_type_counts(_a(spark, data_dir).home_games)
 
 
-def request_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _a(spark, data_dir).requests
+def request_daily_counts(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """Daily request counts, stored as CSV and reused on later calls unless ``refresh``."""
+    a = _a(spark, data_dir)
+    path = f"{_store_root(spark, data_dir)}/export/request_daily_counts_csv"
+    return materialize_if_absent(spark, path, REQUEST_COUNTS_SCHEMA, lambda: a.requests, refresh)
 
 
 def event_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,9 +506,8 @@ def request_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh bronze, silver and gold under the shared work folder; return gold joined facts."""
     from transitlens.plans.refresh import run_layers
-    from transitlens.session import shared_work_dir
     a = _a(spark, data_dir)
-    joined, _ = run_layers(spark, a.raw_incidents, a.raw_weather, f"{shared_work_dir(spark)}/layers")
+    joined, _ = run_layers(spark, a.raw_incidents, a.raw_weather, f"{_store_root(spark, data_dir)}/layers")
     return joined
 
 
