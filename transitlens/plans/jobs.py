@@ -40,19 +40,25 @@ REQUEST_COUNTS_SCHEMA = StructType([
 _shared: dict[tuple[int, str], Analysis] = {}
 
 
-def _a(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG) -> Analysis:
+def _a(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG,
+       reused: bool = False) -> Analysis:
+    """The tables of one run; ``reused`` stores the day-level tables for jobs that read them often."""
     shared = _shared.get((id(spark), data_dir))
-    return shared if shared is not None else Analysis(spark, data_dir, config)
+    return shared if shared is not None else Analysis(spark, data_dir, config, materialize=reused)
 
 
 @contextmanager
-def shared_analysis(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG):
+def shared_analysis(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG,
+                    reused: bool = True):
     """Let every job called inside the block reuse one ``Analysis`` of ``data_dir``.
 
     A report that runs many jobs then builds and stores the day-level tables once.
     """
     key = (id(spark), data_dir)
-    _shared[key] = Analysis(spark, data_dir, config)
+    if key in _shared:
+        yield _shared[key]
+        return
+    _shared[key] = Analysis(spark, data_dir, config, materialize=reused)
     try:
         yield _shared[key]
     finally:
@@ -262,7 +268,7 @@ def activity_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hypothesis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """H1-H8 as (hypothesis_id, title, metric, value), each from its own aggregate."""
-    a = _a(spark, data_dir)
+    a = _a(spark, data_dir, reused=True)
     rush = profiles.rush_hour_share(a.incidents, a.config)
     wl = lifts.weather_lifts(a.trimmed_flags)
 
@@ -290,6 +296,11 @@ def hypothesis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strongest_weather_hypothesis(spark: SparkSession, data_dir: str) -> DataFrame:
+    with shared_analysis(spark, data_dir, reused=True):
+        return _strongest(spark, data_dir)
+
+
+def _strongest(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
     h = hypothesis_suite(spark, data_dir).where(
         F.col("hypothesis_id").isin("H3", "H4", "H5", "H6") & F.col("value").isNotNull())
@@ -324,7 +335,7 @@ def game_lift_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def significance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sig.significance_table(_a(spark, data_dir))
+    return sig.significance_table(_a(spark, data_dir, reused=True))
 
 
 def significance_ranking(spark: SparkSession, data_dir: str, significant_only: bool = False) -> DataFrame:
@@ -443,27 +454,30 @@ SAMPLE_SLICE = slices.Slice(years=tuple(range(2019, 2026)), weather="Any flag",
 
 
 def filter_incidents(spark: SparkSession, data_dir: str, sel: slices.Slice = EXAMPLE_SLICE) -> DataFrame:
-    a = _a(spark, data_dir)
+    a = _a(spark, data_dir, reused=True)
     return slices.filter_incidents(a.incidents, a.weather_lookup, a.calendar_lookup, sel, a.config)
 
 
 def qualifying_days(spark: SparkSession, data_dir: str, sel: slices.Slice = EXAMPLE_SLICE) -> DataFrame:
-    a = _a(spark, data_dir)
+    a = _a(spark, data_dir, reused=True)
     return slices.qualifying_days(a.daily, a.weather_lookup, a.calendar_lookup, sel)
 
 
 def slice_summary(spark: SparkSession, data_dir: str, sel: slices.Slice = EXAMPLE_SLICE) -> DataFrame:
-    return slices.slice_summary(filter_incidents(spark, data_dir, sel), qualifying_days(spark, data_dir, sel))
+    a = _a(spark, data_dir, reused=True)
+    return slices.slice_summary(
+        slices.filter_incidents(a.incidents, a.weather_lookup, a.calendar_lookup, sel, a.config),
+        slices.qualifying_days(a.daily, a.weather_lookup, a.calendar_lookup, sel))
 
 
 def incident_sample(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
-    a = _a(spark, data_dir)
+    a = _a(spark, data_dir, reused=True)
     f = slices.filter_incidents(a.incidents, a.weather_lookup, a.calendar_lookup, SAMPLE_SLICE, a.config)
     return slices.incident_sample(f, a.weather_lookup, a.calendar_lookup, n)
 
 
 def incidents_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = _a(spark, data_dir)
+    a = _a(spark, data_dir, reused=True)
     return slices.incidents_with_context(a.incidents, a.weather_lookup, a.calendar_lookup)
 
 
