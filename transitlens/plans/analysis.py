@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
 from transitlens.operators import calendar as cal
 from transitlens.operators import facts
+from transitlens.operators import weather as weather_ops
 from transitlens.operators.cleaning import clean_incidents, clean_weather
 from transitlens.operators.weather import FLAG_COLUMNS
 from transitlens.session import shared_work_dir
@@ -36,7 +37,8 @@ class Analysis:
 
     With ``materialize`` (the default) the day-level tables are written once to
     the shared work folder and read back; they have at most one row per date
-    (and line or cause), so the writes are small.
+    (and line or cause), so the writes are small. Without it, each table is an
+    inline plan over the logs, which suits a job that reads it once.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG,
@@ -150,32 +152,47 @@ class Analysis:
 
     @cached_property
     def trimmed(self) -> DataFrame:
+        if not self.materialize:
+            return facts.trim_partial_month(self.daily)
         return self._trimmed_context.select(*DAILY_COLUMNS)
 
     @cached_property
     def trimmed_flags(self) -> DataFrame:
         """Trimmed daily rows with the four same-day weather flags (false without observation)."""
+        if not self.materialize:
+            return weather_ops.day_flags(self.trimmed, self.weather)
         return self._trimmed_context.select(*DAILY_COLUMNS, *FLAG_COLUMNS)
 
     def trimmed_lookup(self) -> DataFrame:
         """Trimmed daily rows with ``snow_or_prev_flag``."""
+        if not self.materialize:
+            return self.trimmed.join(
+                F.broadcast(self.weather_lookup.select("date", "snow_or_prev_flag")), "date", "left")
         return self._trimmed_context.select(*DAILY_COLUMNS, "snow_or_prev_flag")
 
     @cached_property
     def weather_lookup(self) -> DataFrame:
+        if not self.materialize:
+            return weather_ops.weather_lookup(self.trimmed, self.weather)
         return self._trimmed_context.select(
             "date", *FLAG_COLUMNS, "snow_or_prev_flag", "any_weather_flag", *MEASURES)
 
     @cached_property
     def daily_calendar(self) -> DataFrame:
+        if not self.materialize:
+            return cal.daily_with_calendar(self.daily, self.calendar)
         return self.day_context.select(*DAILY_COLUMNS, *CALENDAR_VALUES)
 
     @cached_property
     def trimmed_calendar(self) -> DataFrame:
+        if not self.materialize:
+            return cal.daily_with_calendar(self.trimmed, self.calendar)
         return self._trimmed_context.select(*DAILY_COLUMNS, *CALENDAR_VALUES)
 
     @cached_property
     def calendar_lookup(self) -> DataFrame:
+        if not self.materialize:
+            return cal.calendar_lookup(self.daily, self.calendar)
         return self.day_context.select(
             "date", "is_holiday", "is_weekend", "is_major_event", "is_home_game",
             "holiday_name", "event_name", "opponent")
