@@ -50,3 +50,11 @@ def test_best_worst_year_falls_back_to_all_years(spark):
     got = sorted(tuple(r) for r in rel.best_worst_year(by_year).collect())
     assert got == [("best", 2020, 90.0), ("partial", 2019, 80.0), ("partial", 2020, 90.0),
                    ("partial", 2021, 80.0), ("worst", 2019, 80.0)]
+
+
+def test_recent_years_keeps_latest_years_present(spark):
+    days = [dt.date(2019, 5, 1), dt.date(2021, 5, 1), dt.date(2022, 1, 1), dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    daily = daily_rows(spark, [(d, 1, 0.0) for d in days])
+    got = sorted(r.date for r in rel.recent_years(daily, 2).collect())
+    assert got == [dt.date(2022, 1, 1), dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    assert len(rel.recent_days(daily, 2).collect()) == 2

@@ -60,3 +60,20 @@ def test_quality_gate(spark):
     assert got["unique_weather_dates"] == (False, 2.0)
     assert got["weather_dates_present"] == (False, 2.0)
     assert got["all_checks"] == (False, 2.0)
+
+
+def test_read_weather_csv_then_clean(spark, tmp_path):
+    from transitlens.operators.cleaning import clean_weather
+    from transitlens.sources.weather_csv import read_weather_csv
+    path = tmp_path / "weather.csv"
+    path.write_text("date,max_temp_c,min_temp_c,total_precip_mm,total_snow_cm,snow_on_ground_cm,snow_day_flag\n"
+                    "2020-01-01,-16,-20,M,6,10,False\n"
+                    "2020-01-01,1,1,0,0,0,False\n"
+                    "2020-01-02,NaN,,,,,True\n", encoding="utf-8")
+    raw = read_weather_csv(spark, str(path))
+    from pyspark.sql import functions as F
+    got = {r.date: r for r in clean_weather(raw, order=[F.monotonically_increasing_id()]).collect()}
+    first = got[dt.date(2020, 1, 1)]
+    assert (first.max_temp_c, first.total_precip_mm, first.snow_day_flag, first.cold_snap_flag) == (-16.0, 0.0, True, True)
+    second = got[dt.date(2020, 1, 2)]
+    assert (second.max_temp_c, second.snow_day_flag) == (None, False)

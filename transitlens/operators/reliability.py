@@ -98,3 +98,9 @@ def recent_days(trimmed: DataFrame, n: int = 60) -> DataFrame:
     """The ``n`` latest rows of the daily series."""
     return trimmed.orderBy(F.col("date").desc()).limit(n).select(
         "date", "incident_count", "total_disruption_min")
+
+
+def recent_years(daily: DataFrame, n_years: int = 3) -> DataFrame:
+    """Rows of the daily series in its latest ``n_years`` calendar years present."""
+    rank = F.dense_rank().over(Window.orderBy(F.year("date").desc()))
+    return daily.withColumn("_rank", rank).where(F.col("_rank") <= n_years).drop("_rank")
