@@ -58,3 +58,16 @@ def test_recent_years_keeps_latest_years_present(spark):
     got = sorted(r.date for r in rel.recent_years(daily, 2).collect())
     assert got == [dt.date(2022, 1, 1), dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
     assert len(rel.recent_days(daily, 2).collect()) == 2
+
+
+def test_keyed_series_equal_separate_runs(spark):
+    from transitlens.operators.facts import trim_partial_month
+    a = [(f"n{k}", dt.date(2019, 1, 1) + dt.timedelta(days=i), i % 4 + k, 1.0)
+         for k in (1, 2) for i in range(45 + 10 * k)]
+    keyed = spark.createDataFrame(a, "network string, date date, incident_count bigint, total_disruption_min double")
+    both = {(r.network, r.date): r.rolling_mean
+            for r in rel.rolling_mean_daily(trim_partial_month(keyed, ["network"]), keys=["network"]).collect()}
+    for k in ("n1", "n2"):
+        one = keyed.where(f"network = '{k}'").drop("network")
+        alone = {r.date: r.rolling_mean for r in rel.rolling_mean_daily(trim_partial_month(one)).collect()}
+        assert alone == {d: v for (n, d), v in both.items() if n == k}
