@@ -186,6 +186,133 @@ SELECT DISTINCT CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY
 FROM event_windows WHERE start_date <= end_date
 """
 
+TOP_CAUSES_SQL = _over_clean("""
+, scoped AS (
+  SELECT 'all' AS scope, cause_primary AS cause FROM clean_incidents
+  UNION ALL SELECT 'winter', cause_primary FROM clean_incidents WHERE month(date) IN (12, 1, 2)
+  UNION ALL SELECT 'summer', cause_primary FROM clean_incidents WHERE month(date) IN (6, 7, 8)
+), counted AS (SELECT scope, cause, count(*) AS incident_count FROM scoped GROUP BY ALL),
+ranked AS (
+  SELECT scope, CAST(row_number() OVER (PARTITION BY scope ORDER BY incident_count DESC, cause ASC NULLS LAST)
+         AS INT) AS rank, cause, incident_count,
+         incident_count / sum(incident_count) OVER (PARTITION BY scope) AS share
+  FROM counted)
+SELECT * FROM ranked WHERE rank <= 5
+""")
+
+LINE_CONCENTRATION_SQL = _over_clean("""
+, per_line AS (
+  SELECT line_name, count(*) AS incident_count, coalesce(sum(duration_min), 0.0) AS disruption_min
+  FROM clean_incidents WHERE line_id IS NOT NULL GROUP BY line_name)
+SELECT line_name, incident_count, disruption_min,
+  incident_count / sum(incident_count) OVER () AS incident_share,
+  row_number() OVER (ORDER BY incident_count DESC, line_name) = 1 AS is_top_incidents,
+  row_number() OVER (ORDER BY disruption_min DESC, line_name) = 1 AS is_top_minutes
+FROM per_line
+""")
+
+MONTH_OF_YEAR_COUNTS_SQL = _over_clean("""
+, months AS (SELECT CAST(m AS INT) AS month FROM range(1, 13) r(m)),
+totals AS (SELECT count(*) AS n, count(*) FILTER (WHERE month(date) IN (6, 7, 8)) AS summer_count
+           FROM clean_incidents),
+per_month AS (SELECT month(date) AS month, count(*) AS c FROM clean_incidents GROUP BY 1)
+SELECT months.month,
+  ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][months.month] AS month_label,
+  coalesce(per_month.c, 0) AS incident_count, totals.summer_count
+FROM months CROSS JOIN totals LEFT JOIN per_month USING (month)
+WHERE totals.n > 0
+""")
+
+MONTH_OF_YEAR_MEANS_SQL = _over_clean(f", {_TRIMMED}" + """
+, m AS (SELECT CAST(month(date) AS INT) AS month, avg(incident_count) AS mean_incidents_per_day
+        FROM trimmed GROUP BY 1)
+SELECT month, mean_incidents_per_day,
+  row_number() OVER (ORDER BY mean_incidents_per_day DESC, month) = 1 AS is_peak,
+  row_number() OVER (ORDER BY mean_incidents_per_day ASC, month) = 1 AS is_trough,
+  avg(mean_incidents_per_day) OVER () AS mean_of_monthly_means
+FROM m
+""")
+
+RUSH_HOUR_SHARE_SQL = _over_clean("""
+, wk AS (SELECT hour FROM clean_incidents WHERE is_weekday AND hour IS NOT NULL),
+per_hour AS (SELECT hour, count(*) AS n FROM wk GROUP BY hour)
+SELECT (SELECT count(*) FROM wk) AS weekday_incidents,
+  CASE WHEN (SELECT count(*) FROM wk) > 0 THEN
+    (SELECT count(*) FROM wk WHERE hour IN (7, 8, 9)) / (SELECT count(*) FROM wk) END AS am_rush_share,
+  CASE WHEN (SELECT count(*) FROM wk) > 0 THEN
+    (SELECT count(*) FROM wk WHERE hour IN (16, 17, 18)) / (SELECT count(*) FROM wk) END AS pm_rush_share,
+  coalesce((SELECT hour FROM per_hour ORDER BY n DESC, hour LIMIT 1), -1) AS peak_hour
+""")
+
+DURATION_PROFILE_SQL = _over_clean("""
+, seg AS (
+  SELECT 'all' AS segment, duration_min FROM clean_incidents WHERE duration_min IS NOT NULL
+  UNION ALL SELECT 'winter', duration_min FROM clean_incidents
+    WHERE duration_min IS NOT NULL AND month(date) IN (12, 1, 2)
+  UNION ALL SELECT 'summer', duration_min FROM clean_incidents
+    WHERE duration_min IS NOT NULL AND month(date) IN (6, 7, 8)
+  UNION ALL SELECT line_name, duration_min FROM clean_incidents
+    WHERE duration_min IS NOT NULL AND line_name IS NOT NULL AND line_name <> 'Multi'),
+g AS (SELECT segment, quantile_cont(duration_min, 0.5) AS median_min, avg(duration_min) AS mean_min,
+             count(*) AS row_count FROM seg GROUP BY segment)
+SELECT segment, median_min, mean_min, row_count,
+  segment NOT IN ('all', 'winter', 'summer') AND row_number() OVER (
+    ORDER BY (segment NOT IN ('all', 'winter', 'summer')) DESC, median_min DESC, segment) = 1 AS is_longest
+FROM g
+""")
+
+WELL_COVERED_YEARS_SQL = _over_clean("""
+SELECT CAST(year(date) AS INT) AS year, count(*) AS incident_rows
+FROM clean_incidents GROUP BY 1 HAVING count(*) >= 300
+""")
+
+SURVEY_CHANGE_SQL = """
+WITH b AS (
+  SELECT min(year) AS first_year, arg_min(experience_pct, year) AS first_value,
+         max(year) AS last_year, arg_max(experience_pct, year) AS last_value, count(*) AS n
+  FROM rider_survey)
+SELECT CAST(first_year AS INT) AS first_year, first_value, CAST(last_year AS INT) AS last_year, last_value,
+  CAST(trunc(last_value) - trunc(first_value) AS INT) AS change,
+  CASE WHEN trunc(last_value) > trunc(first_value) THEN 'rose'
+       WHEN trunc(last_value) < trunc(first_value) THEN 'fell' ELSE 'flat' END AS direction
+FROM b WHERE n > 0
+"""
+
+_WITH_REQUESTS = f""", {_TRIMMED},
+requests AS ({REQUEST_DAILY_COUNTS_SQL}),
+joined AS (
+  SELECT t.date, t.incident_count, t.total_disruption_min,
+    CASE WHEN (SELECT count(*) FROM requests) > 0 THEN coalesce(r.complaint_count, 0) END AS complaint_count,
+    CASE WHEN (SELECT count(*) FROM requests) > 0 THEN coalesce(r.total_count, 0) END AS total_311_count,
+    CASE WHEN (SELECT count(*) FROM requests) > 0 THEN coalesce(r.information_count, 0) END AS information_count
+  FROM trimmed t LEFT JOIN requests r USING (date))
+"""
+
+REQUEST_TOTALS_SQL = _over_clean(_WITH_REQUESTS + """
+SELECT strftime(date, '%Y-%m') AS month, sum(incident_count) AS incident_total,
+  sum(complaint_count) AS complaint_total, count(*) AS days, avg(complaint_count) AS complaint_mean_per_day
+FROM joined GROUP BY 1
+UNION ALL
+SELECT 'all', sum(incident_count), sum(complaint_count), count(*), avg(complaint_count) FROM joined
+""")
+
+REQUEST_YEARLY_SUMMARY_SQL = _over_clean(_WITH_REQUESTS + """
+SELECT CAST(year(date) AS INT) AS year, avg(complaint_count) AS mean_daily_complaints,
+  avg(incident_count) AS mean_daily_incidents,
+  CASE WHEN avg(incident_count) <> 0 THEN avg(complaint_count) / avg(incident_count) END
+    AS complaint_to_incident_ratio
+FROM joined GROUP BY 1
+""")
+
+COMPLAINT_INCIDENT_CORRELATION_SQL = _over_clean(_WITH_REQUESTS + """
+SELECT count(*) FILTER (WHERE complaint_count IS NOT NULL AND incident_count IS NOT NULL) AS pairs,
+  CASE WHEN count(*) FILTER (WHERE complaint_count IS NOT NULL AND incident_count IS NOT NULL) >= 30
+        AND stddev_samp(complaint_count) > 0 AND stddev_samp(incident_count) > 0
+       THEN covar_samp(complaint_count, incident_count)
+            / (stddev_samp(complaint_count) * stddev_samp(incident_count)) END AS r
+FROM joined
+""")
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_incidents": CLEAN_INCIDENTS_SQL,
     "daily_facts": DAILY_FACTS_SQL,
@@ -202,4 +329,15 @@ REFERENCE_SQL: dict[str, str] = {
     "hourly_profile": HOURLY_PROFILE_SQL,
     "request_daily_counts": REQUEST_DAILY_COUNTS_SQL,
     "event_days": EVENT_DAYS_SQL,
+    "top_causes": TOP_CAUSES_SQL,
+    "line_concentration": LINE_CONCENTRATION_SQL,
+    "month_of_year_counts": MONTH_OF_YEAR_COUNTS_SQL,
+    "month_of_year_means": MONTH_OF_YEAR_MEANS_SQL,
+    "rush_hour_share": RUSH_HOUR_SHARE_SQL,
+    "duration_profile": DURATION_PROFILE_SQL,
+    "well_covered_years": WELL_COVERED_YEARS_SQL,
+    "survey_change": SURVEY_CHANGE_SQL,
+    "request_totals": REQUEST_TOTALS_SQL,
+    "request_yearly_summary": REQUEST_YEARLY_SUMMARY_SQL,
+    "complaint_incident_correlation": COMPLAINT_INCIDENT_CORRELATION_SQL,
 }
