@@ -313,6 +313,102 @@ SELECT count(*) FILTER (WHERE complaint_count IS NOT NULL AND incident_count IS
 FROM joined
 """)
 
+EXTRACT_HOME_GAMES_SQL = """
+WITH g AS (
+  SELECT page_no, unnest(games) AS g, unnest(generate_subscripts(games, 1)) AS pos FROM schedule_pages
+), kept AS (
+  SELECT page_no, pos,
+    CASE WHEN regexp_matches(g.gameDate, '^\\d{4}-\\d{2}-\\d{2}$')
+         THEN CAST(try_strptime(g.gameDate, '%Y-%m-%d') AS DATE) END AS date,
+    coalesce(g.awayTeam.abbrev, '') AS opponent,
+    CASE WHEN g.gameType = 3 THEN 'playoffs' ELSE 'regular' END AS game_type,
+    CAST(g.season AS VARCHAR) AS season_id
+  FROM g WHERE g.homeTeam.abbrev = 'MTL' AND g.gameType IN (2, 3)
+)
+SELECT date, arg_min(opponent, (page_no, pos)) AS opponent, arg_min(game_type, (page_no, pos)) AS game_type,
+       arg_min(season_id, (page_no, pos)) AS season_id
+FROM kept WHERE date IS NOT NULL GROUP BY date
+"""
+
+GAME_TYPE_COUNTS_SQL = f"SELECT game_type, count(*) AS game_count FROM ({EXTRACT_HOME_GAMES_SQL}) GROUP BY 1"
+
+_CALENDAR = f"""
+games AS ({EXTRACT_HOME_GAMES_SQL}),
+bounds AS (SELECT greatest(min(date), DATE '2019-01-01') AS lo, max(date) AS hi FROM clean_incidents),
+spine AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds
+          WHERE lo <= hi),
+events AS (SELECT date, string_agg(event_name, '; ' ORDER BY event_name) AS event_name
+           FROM ({EVENT_DAYS_SQL}) GROUP BY date),
+hol AS (SELECT date, min(holiday_name) AS holiday_name FROM holiday_calendar GROUP BY date),
+calendar AS (
+  SELECT s.date, hol.holiday_name IS NOT NULL AS is_holiday, coalesce(hol.holiday_name, '') AS holiday_name,
+    isodow(s.date) >= 6 AS is_weekend, coalesce(events.event_name, '') AS event_name,
+    events.event_name IS NOT NULL AS is_major_event,
+    CAST((isodow(s.date) >= 6)::INT + 2 * (hol.holiday_name IS NOT NULL)::INT
+         + 3 * (events.event_name IS NOT NULL)::INT AS INT) AS activity_index,
+    games.game_type IS NOT NULL AS is_home_game, coalesce(games.opponent, '') AS opponent,
+    coalesce(games.game_type, '') AS game_type
+  FROM spine s LEFT JOIN hol USING (date) LEFT JOIN events USING (date) LEFT JOIN games USING (date))
+"""
+
+CALENDAR_DIMENSION_SQL = _over_clean(f", {_CALENDAR} SELECT * FROM calendar")
+
+DAILY_WITH_CALENDAR_SQL = _over_clean(f", {_TRIMMED}, {_CALENDAR}" + """
+SELECT d.date, d.incident_count, d.total_disruption_min, c.is_holiday, c.holiday_name, c.is_weekend,
+  c.event_name, c.is_major_event, c.activity_index, c.is_home_game, c.opponent, c.game_type
+FROM daily d LEFT JOIN calendar c USING (date)
+""")
+
+CALENDAR_LOOKUP_SQL = _over_clean(f", {_TRIMMED}, {_CALENDAR}" + """
+SELECT d.date, coalesce(c.is_holiday, false) AS is_holiday, coalesce(c.is_weekend, false) AS is_weekend,
+  coalesce(c.is_major_event, false) AS is_major_event, coalesce(c.is_home_game, false) AS is_home_game,
+  coalesce(c.holiday_name, '') AS holiday_name, coalesce(c.event_name, '') AS event_name,
+  coalesce(c.opponent, '') AS opponent
+FROM daily d LEFT JOIN calendar c USING (date)
+""")
+
+CALENDAR_LIFTS_SQL = _over_clean(f", {_TRIMMED}, {_CALENDAR}" + """
+, t AS (SELECT tr.date, tr.incident_count, c.is_holiday, c.is_major_event, c.is_home_game
+        FROM trimmed tr LEFT JOIN calendar c USING (date)),
+long AS (
+  SELECT 'is_holiday' AS flag, coalesce(is_holiday, false) AS f, incident_count FROM t
+  UNION ALL SELECT 'is_major_event', coalesce(is_major_event, false), incident_count FROM t
+  UNION ALL SELECT 'is_home_game', coalesce(is_home_game, false), incident_count FROM t)
+SELECT flag, count(*) FILTER (WHERE f) AS flag_days, count(*) FILTER (WHERE NOT f) AS baseline_days,
+  avg(incident_count) FILTER (WHERE f) AS flag_mean, avg(incident_count) FILTER (WHERE NOT f) AS baseline_mean,
+  CASE WHEN avg(incident_count) FILTER (WHERE NOT f) <> 0
+       THEN avg(incident_count) FILTER (WHERE f) / avg(incident_count) FILTER (WHERE NOT f) END AS lift
+FROM long GROUP BY flag
+""")
+
+PER_EVENT_LIFT_SQL = _over_clean(f", {_TRIMMED}" + f"""
+, ev AS ({EVENT_DAYS_SQL}),
+tot AS (SELECT count(*) AS days, sum(incident_count) AS total FROM trimmed),
+g AS (SELECT ev.event_name, count(*) AS event_days, sum(t.incident_count) AS ev_total
+      FROM trimmed t JOIN ev USING (date) GROUP BY ev.event_name)
+SELECT event_name, event_days, ev_total / event_days AS mean_incidents_per_day,
+  CASE WHEN tot.days - event_days > 0 THEN (tot.total - ev_total) / (tot.days - event_days) END
+    AS baseline_mean_per_day,
+  CASE WHEN tot.days - event_days > 0 AND tot.total - ev_total <> 0
+       THEN (ev_total / event_days) / ((tot.total - ev_total) / (tot.days - event_days)) END AS lift
+FROM g CROSS JOIN tot
+""")
+
+ACTIVITY_EFFECT_SQL = _over_clean(f", {_TRIMMED}, {_CALENDAR}" + """
+, t AS (SELECT tr.incident_count, c.activity_index FROM trimmed tr LEFT JOIN calendar c USING (date))
+SELECT avg(incident_count) FILTER (WHERE activity_index >= 3) AS high_mean,
+  avg(incident_count) FILTER (WHERE activity_index = 0) AS quiet_mean,
+  CASE WHEN avg(incident_count) FILTER (WHERE activity_index = 0) <> 0 THEN
+    avg(incident_count) FILTER (WHERE activity_index >= 3) / avg(incident_count) FILTER (WHERE activity_index = 0)
+  END AS ratio,
+  CASE WHEN stddev_samp(activity_index) FILTER (WHERE incident_count IS NOT NULL) > 0
+        AND stddev_samp(incident_count) FILTER (WHERE activity_index IS NOT NULL) > 0
+       THEN covar_samp(activity_index, incident_count)
+            / (stddev_samp(activity_index) FILTER (WHERE incident_count IS NOT NULL)
+               * stddev_samp(incident_count) FILTER (WHERE activity_index IS NOT NULL)) END AS r
+FROM t
+""")
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_incidents": CLEAN_INCIDENTS_SQL,
     "daily_facts": DAILY_FACTS_SQL,
@@ -340,4 +436,12 @@ REFERENCE_SQL: dict[str, str] = {
     "request_totals": REQUEST_TOTALS_SQL,
     "request_yearly_summary": REQUEST_YEARLY_SUMMARY_SQL,
     "complaint_incident_correlation": COMPLAINT_INCIDENT_CORRELATION_SQL,
+    "extract_home_games": EXTRACT_HOME_GAMES_SQL,
+    "game_type_counts": GAME_TYPE_COUNTS_SQL,
+    "calendar_dimension": CALENDAR_DIMENSION_SQL,
+    "daily_with_calendar": DAILY_WITH_CALENDAR_SQL,
+    "calendar_lookup": CALENDAR_LOOKUP_SQL,
+    "calendar_lifts": CALENDAR_LIFTS_SQL,
+    "per_event_lift": PER_EVENT_LIFT_SQL,
+    "activity_effect": ACTIVITY_EFFECT_SQL,
 }
