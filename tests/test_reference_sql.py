@@ -9,7 +9,10 @@ import pytest
 from transitlens.plans import jobs
 from transitlens.plans.reference_sql import REFERENCE_SQL
 
-TABLES = ("incident_log", "request_log", "weather_daily", "event_windows", "holiday_calendar", "rider_survey")
+TABLES = (
+    "incident_log", "request_log", "weather_daily", "weather_pages", "schedule_pages",
+    "event_windows", "holiday_calendar", "rider_survey",
+)
 
 
 def _norm(v):

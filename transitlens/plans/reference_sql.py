@@ -315,7 +315,7 @@ FROM joined
 
 EXTRACT_HOME_GAMES_SQL = """
 WITH g AS (
-  SELECT page_no, unnest(games) AS g, unnest(generate_subscripts(games, 1)) AS pos FROM schedule_pages
+  SELECT page_no, unnest(games) AS g, unnest(range(1, len(games) + 1)) AS pos FROM schedule_pages
 ), kept AS (
   SELECT page_no, pos,
     CASE WHEN regexp_matches(g.gameDate, '^\\d{4}-\\d{2}-\\d{2}$')
