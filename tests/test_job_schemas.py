@@ -60,6 +60,7 @@ EXPECTED_COLUMNS = {
     'reliability_daily': [('date', 'date'), ('month', 'int'), ('incident_count', 'bigint'), ('baseline_incidents', 'double'), ('total_disruption_min', 'double'), ('baseline_disruption_min', 'double'), ('reliability_score', 'double')],
     'reliability_index': [('score', 'double'), ('baseline_incidents', 'double'), ('baseline_disruption_min', 'double')],
     'request_daily_counts': [('date', 'date'), ('complaint_count', 'bigint'), ('total_count', 'bigint'), ('information_count', 'bigint')],
+    'request_daily_counts_range': [('date', 'date'), ('complaint_count', 'bigint'), ('total_count', 'bigint'), ('information_count', 'bigint')],
     'request_daily_counts_stream': [('date', 'date'), ('complaint_count', 'bigint'), ('total_count', 'bigint'), ('information_count', 'bigint')],
     'request_totals': [('month', 'string'), ('incident_total', 'bigint'), ('complaint_total', 'bigint'), ('days', 'bigint'), ('complaint_mean_per_day', 'double')],
     'request_yearly_summary': [('year', 'int'), ('mean_daily_complaints', 'double'), ('mean_daily_incidents', 'double'), ('complaint_to_incident_ratio', 'double')],

@@ -72,3 +72,42 @@ def test_survey_change_orders_by_year(spark):
     assert tuple(r) == (2018, 72.5, 2024, 70.9, -2, "fell")
     empty = spark.createDataFrame([], "year int, experience_pct double, metric string, source string")
     assert context.survey_change(empty).count() == 0
+
+
+def _brute_request_counts(path, start, end):
+    """Plain-Python daily counts: valid stamps only, bounds inclusive, every row counted."""
+    import re
+
+    import pandas as pd
+
+    log = pd.read_parquet(path, columns=["dds_date_creation", "nature"])
+    shape = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2}):(\d{2})$")
+    counts = {}
+    for stamp, nature in zip(log["dds_date_creation"], log["nature"]):
+        m = shape.match(stamp) if isinstance(stamp, str) else None
+        if not m:
+            continue
+        try:
+            day = dt.date.fromisoformat(m.group(1))
+            dt.time(int(m.group(2)), int(m.group(3)), int(m.group(4)))
+        except ValueError:
+            continue
+        if (start and day < start) or (end and day > end):
+            continue
+        c = counts.setdefault(day, [0, 0, 0])
+        c[0] += nature in ("Requete", "Plainte")
+        c[1] += 1
+        c[2] += nature == "Information"
+    return sorted((d, *c) for d, c in counts.items())
+
+
+@pytest.mark.parametrize("bounds", [(None, None), (dt.date(2020, 3, 1), dt.date(2020, 3, 31))])
+def test_request_daily_counts_range_matches_brute_force(spark, data_root, bounds):
+    import os
+
+    from transitlens.plans import jobs
+
+    folder = os.path.join(data_root, "odd")
+    got = sorted(tuple(r) for r in jobs.request_daily_counts_range(spark, folder, *bounds).collect())
+    assert got == _brute_request_counts(os.path.join(folder, "request_log.parquet"), *bounds)
+    assert got

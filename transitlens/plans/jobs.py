@@ -481,8 +481,13 @@ def incidents_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return slices.incidents_with_context(a.incidents, a.weather_lookup, a.calendar_lookup)
 
 
-def request_daily_counts_range(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Daily request counts between two inclusive dates."""
+def request_daily_counts_range(spark: SparkSession, data_dir: str, start: dt.date | None = None,
+                               end: dt.date | None = None) -> DataFrame:
+    """Daily request counts between two inclusive dates, for back-filling one period of the log.
+
+    A missing bound leaves that side open, so the default covers every valid creation date,
+    including dates before the analysis start and after today. Nothing is stored.
+    """
     from transitlens.sources.requests import request_daily_counts as _rdc
     return _rdc(_a(spark, data_dir).table("request_log"), start, end)
 
