@@ -124,3 +124,17 @@ def trim_partial_month(daily: DataFrame, keys: Sequence[str] = (), date_col: str
                | (F.col(date_col) < F.trunc("_latest", "month")))
         .drop("_latest")
     )
+
+
+def line_cause_daily_counts(incidents: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Incidents per date, single line and tracked cause; no zero rows.
+
+    Multi-line and unknown lines are left out, as in :func:`line_daily_facts`.
+    """
+    rows = with_cause(incidents.where(F.col("line_id").isNotNull()), config)
+    return (
+        tracked_only(rows, config)
+        .groupBy("date", "line_id", "cause")
+        .agg(F.first("line_name").alias("line_name"), F.count(F.lit(1)).alias("incident_count"))
+        .select("date", "line_id", "line_name", "cause", "incident_count")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.config import DEFAULT_CONFIG, WEATHER_FLAGS, AnalysisConfig
+from transitlens.operators.facts import trim_partial_month
 from transitlens.operators.weather import lagged_flag
 
 
@@ -168,3 +169,55 @@ def pearson(x: Column, y: Column) -> Column:
     xs, ys = F.when(both, x).cast("double"), F.when(both, y).cast("double")
     sd = F.stddev_samp(xs) * F.stddev_samp(ys)
     return F.when(sd > 0, F.covar_samp(xs, ys) / sd)
+
+
+def cause_lift_by_line(line_cause_daily: DataFrame, day_flags: DataFrame,
+                       contexts: dict[str, str] | None = None) -> DataFrame:
+    """Per line, tracked cause and context, the lift of the daily count on flagged days.
+
+    ``line_cause_daily`` holds (date, line, cause) counts on days with at least one
+    such incident, as the network cause lifts do; only dates of ``day_flags`` (one
+    row per date) are measured, and a NULL flag is baseline. ``contexts`` maps an
+    output label to a boolean column of ``day_flags``.
+    """
+    contexts = contexts or {"snow": "snow_day_flag", "home_game": "is_home_game"}
+    days = day_flags.select("date", *[F.col(c).alias(k) for k, c in contexts.items()])
+    j = line_cause_daily.join(F.broadcast(days), "date")
+    long = unpivot_flags(j, list(contexts), ["date", "line_id", "line_name", "cause", "incident_count"],
+                         name="context")
+    return flag_lift(long, F.col("flag_value"), by=["line_id", "line_name", "cause", "context"])
+
+
+def zero_filled_daily(daily: DataFrame, calendar: DataFrame, weather: DataFrame,
+                      flags: Sequence[str] = tuple(WEATHER_FLAGS)) -> DataFrame:
+    """Every calendar day with its incident count (0 without incidents), flags and trim.
+
+    The calendar is dense over the incident date range, so joining the daily facts
+    onto it fills the days the log never mentions. Weather flags are false without
+    an observation; the partial last month is dropped as in the trimmed series.
+    """
+    j = (calendar.select("date", "is_holiday", "is_major_event", "is_home_game")
+         .join(daily.select("date", "incident_count"), "date", "left")
+         .join(F.broadcast(weather.select("date", *flags)), "date", "left"))
+    filled = j.select(
+        "date", F.coalesce(F.col("incident_count"), F.lit(0)).alias("incident_count"),
+        *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags],
+        "is_holiday", "is_major_event", "is_home_game")
+    return trim_partial_month(filled)
+
+
+def calendar_day_lift(filled: DataFrame,
+                      flags: Sequence[str] = (*WEATHER_FLAGS, "is_holiday", "is_major_event", "is_home_game")
+                      ) -> DataFrame:
+    """Lift per weather and calendar flag over a zero-filled daily series.
+
+    Means over incident days only overstate a sparse series; here a day without
+    incidents counts as 0 in its arm. ``zero_days`` tells how many such days the
+    arms hold together.
+    """
+    long = unpivot_flags(filled, flags, ["date", "incident_count"])
+    f = F.coalesce(F.col("flag_value"), F.lit(False))
+    return long.groupBy("flag").agg(
+        *lift_aggregates(f, F.col("incident_count")),
+        F.count_if(F.col("incident_count") == 0).alias("zero_days"),
+    ).select("flag", "flag_days", "baseline_days", "zero_days", "flag_mean", "baseline_mean", lift_ratio())

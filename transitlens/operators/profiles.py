@@ -357,3 +357,23 @@ def top_and_bottom(df: DataFrame, by: Sequence[str], metric: str, key: str) -> D
     kind = F.explode(F.array(F.when(F.col("_t") == 1, F.lit("top")),
                              F.when(F.col("_b") == 1, F.lit("bottom"))))
     return r.select(*by, kind.alias("kind"), key, metric).where(F.col("kind").isNotNull())
+
+
+def duration_by_line_day(incidents: DataFrame) -> DataFrame:
+    """Per date and single line: incidents, and the exact median and mean of known durations.
+
+    Rows are first counted per (date, line, duration), so a line-day that holds a
+    large share of the log shuffles one partial count per task and distinct
+    duration, never its rows. Incidents without a duration count in
+    ``incident_count`` only; a line-day without any duration has NULL statistics.
+    """
+    counted = (
+        incidents.where(F.col("line_id").isNotNull())
+        .groupBy("date", "line_id", "duration_min")
+        .agg(F.first("line_name").alias("line_name"), F.count(F.lit(1)).alias("n"))
+    )
+    stats = duration_stats(counted, [], arm=F.col("duration_min").isNotNull())
+    return counted.groupBy("date", "line_id").agg(
+        F.first("line_name").alias("line_name"), F.sum("n").alias("incident_count"), *stats,
+    ).select("date", "line_id", "line_name", "incident_count", "median_min", "mean_min",
+             F.coalesce(F.col("row_count"), F.lit(0)).alias("timed_count"))

@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
 from transitlens.operators import context, lifts, profiles, reliability, slices
 from transitlens.operators.facts import cause_breakdown as _cause_breakdown
+from transitlens.operators.facts import line_cause_daily_counts
 from transitlens.operators.inference import TEST_COLUMNS, lift_test as _lift_test
 from transitlens.operators.quality import quality_gate as _quality_gate
 from transitlens.operators.weather import FLAG_COLUMNS
@@ -334,6 +335,24 @@ def game_lift_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_name", F.lit("home_game").alias("context"), *TEST_COLUMNS)
 
 
+def cause_lift_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snow-day and home-game lifts of each tracked cause on each single line.
+
+    Shows which line-cause pairs drive the network lifts; measured over the dates
+    of the trimmed series.
+    """
+    a = _a(spark, data_dir)
+    days = a.trimmed_flags.select("date", "snow_day_flag").join(
+        F.broadcast(a.calendar.select("date", "is_home_game")), "date", "left")
+    return lifts.cause_lift_by_line(line_cause_daily_counts(a.incidents, a.config), days)
+
+
+def calendar_day_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather and calendar lifts over the zero-filled daily series (quiet days count as 0)."""
+    a = _a(spark, data_dir)
+    return lifts.calendar_day_lift(lifts.zero_filled_daily(a.daily, a.calendar, a.weather))
+
+
 def significance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sig.significance_table(_a(spark, data_dir, reused=True))
 
@@ -376,6 +395,11 @@ def line_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.line_concentration(_a(spark, data_dir).line_daily)
 
 
+def duration_by_line_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and mean disruption minutes per single line and date."""
+    return profiles.duration_by_line_day(_a(spark, data_dir).incidents)
+
+
 def duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.duration_profile(_a(spark, data_dir).incidents)
 
