@@ -265,11 +265,12 @@ def cause_share_by_flag(incidents: DataFrame, calendar: DataFrame,
                         flags: Sequence[str] = ("is_holiday", "is_home_game"),
                         config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tracked-cause shares on flag days against all other days, per flag."""
-    tracked = tracked_only(with_cause(incidents, config), config).select("date", "cause")
-    j = tracked.join(F.broadcast(calendar.select("date", *flags)), "date", "left")
-    long = j.unpivot(["date", "cause"], list(flags), "flag", "flag_value")
+    tracked = tracked_only(with_cause(incidents, config), config)
+    per_day = tracked.groupBy("date", "cause").agg(F.count(F.lit(1)).alias("n"))
+    j = per_day.join(calendar.select("date", *flags), "date", "left")
+    long = j.unpivot(["date", "cause", "n"], list(flags), "flag", "flag_value")
     arm = F.when(F.coalesce(F.col("flag_value"), F.lit(False)), "flag").otherwise("baseline")
-    g = long.groupBy("flag", arm.alias("arm"), "cause").agg(F.count(F.lit(1)).alias("incident_count"))
+    g = long.groupBy("flag", arm.alias("arm"), "cause").agg(F.sum("n").alias("incident_count"))
     return g.withColumn("share", F.col("incident_count")
                         / F.sum("incident_count").over(Window.partitionBy("flag", "arm")))
 
@@ -278,11 +279,12 @@ def duration_by_cause(incidents: DataFrame, weather: DataFrame,
                       config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Median and mean duration per tracked cause: all rows, snow days, heavy-rain days."""
     rows = tracked_only(with_cause(incidents.where(F.col("duration_min").isNotNull()), config), config)
-    j = rows.join(F.broadcast(weather.select("date", "snow_day_flag", "heavy_rain_flag")), "date", "left")
+    per_day = rows.groupBy("date", "cause", "duration_min").agg(F.count(F.lit(1)).alias("n"))
+    j = per_day.join(weather.select("date", "snow_day_flag", "heavy_rain_flag"), "date", "left")
     snow = F.coalesce(F.col("snow_day_flag"), F.lit(False))
     rain = F.coalesce(F.col("heavy_rain_flag"), F.lit(False))
     counted = j.groupBy("cause", "duration_min", snow.alias("snow"), rain.alias("rain")).agg(
-        F.count(F.lit(1)).alias("n"))
+        F.sum("n").alias("n"))
     seg = F.explode(F.array(
         F.struct(F.lit("all").alias("segment"), F.lit(True).alias("inside")),
         F.struct(F.lit("snow").alias("segment"), F.col("snow").alias("inside")),
@@ -305,14 +307,15 @@ def duration_weather_lift(incidents: DataFrame, trimmed_flags: DataFrame,
                           flags: Sequence[str], config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Median and mean duration on flag days against other days, network-wide and per tracked cause."""
     rows = with_cause(incidents.where(F.col("duration_min").isNotNull()), config)
-    j = rows.join(F.broadcast(trimmed_flags.select("date", *flags)), "date", "left")
-    scope = F.array(F.lit("Network"),
-                    F.when(F.col("cause").isin(*config.tracked_causes), F.col("cause")))
-    j = j.select(F.explode(scope).alias("scope"), "duration_min",
+    tracked = F.when(F.col("cause").isin(*config.tracked_causes), F.col("cause"))
+    per_day = rows.groupBy("date", tracked.alias("cause"), "duration_min").agg(F.count(F.lit(1)).alias("n"))
+    j = per_day.join(trimmed_flags.select("date", *flags), "date", "left")
+    scope = F.array(F.lit("Network"), F.col("cause"))
+    j = j.select(F.explode(scope).alias("scope"), "duration_min", "n",
                  *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags]
                  ).where(F.col("scope").isNotNull())
-    long = j.unpivot(["scope", "duration_min"], list(flags), "flag", "on")
-    counted = long.groupBy("scope", "flag", "on", "duration_min").agg(F.count(F.lit(1)).alias("n"))
+    long = j.unpivot(["scope", "duration_min", "n"], list(flags), "flag", "on")
+    counted = long.groupBy("scope", "flag", "on", "duration_min").agg(F.sum("n").alias("n"))
     on = F.col("on")
     g = counted.groupBy("scope", "flag").agg(
         *duration_stats(counted, [], on, "_flag"),

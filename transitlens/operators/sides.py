@@ -1,0 +1,23 @@
+"""Broadcast of day-keyed side tables, behind a check of their size.
+
+Joins that keep incident rows (slices, incidents with their day context) read
+side tables with one row per date. Such a table is broadcast only after its row
+count is checked against a limit; past the limit, the join is left to Spark,
+which shuffles both sides by date. Callers pass tables that are already stored
+(the shared day context), so the count reads a small table, never the logs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About 270 years of daily rows: far above any real analysed range, far below
+# what an executor cannot hold.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``side`` with a broadcast hint when it holds at most ``max_rows`` rows, else unchanged."""
+    fits = side.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(side) if fits else side
