@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.config import DEFAULT_CONFIG, OTHER_CAUSE, AnalysisConfig
@@ -24,17 +24,31 @@ def daily_facts(incidents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def line_daily_facts(incidents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def line_name_of(line_id: Column, config: AnalysisConfig = DEFAULT_CONFIG) -> Column:
+    """The configured name of a line id (the first listed when several texts share the id).
+
+    Aggregates over incident rows group by ``line_id`` only and name the line
+    afterwards: a string buffer such as ``first(line_name)`` would turn the hash
+    aggregate into a sort of every incident row.
+    """
+    names: dict[int, str] = {}
+    for line_id_value, name in config.lines.values():
+        names.setdefault(line_id_value, name)
+    return F.try_element_at(F.create_map(*[F.lit(x) for kv in names.items() for x in kv]), line_id)
+
+
+def line_daily_facts(incidents: DataFrame, keys: Sequence[str] = (),
+                     config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """The same per date and single line; multi-line and unknown lines are left out."""
     return (
         incidents.where(F.col("line_id").isNotNull())
         .groupBy(*keys, "date", "line_id")
         .agg(
-            F.first("line_name").alias("line_name"),
             F.count(F.lit(1)).alias("incident_count"),
             F.coalesce(F.sum("duration_min"), F.lit(0.0)).alias("disruption_min"),
         )
-        .select(*keys, "date", "line_id", "line_name", "incident_count", "disruption_min")
+        .select(*keys, "date", "line_id", line_name_of(F.col("line_id"), config).alias("line_name"),
+                "incident_count", "disruption_min")
     )
 
 
@@ -77,10 +91,9 @@ def day_level_facts(incidents: DataFrame, config: AnalysisConfig = DEFAULT_CONFI
         [["date"], ["date", "line_id"], ["date", "cause"]], "date", "line_id", "cause"
     ).agg(
         F.grouping_id().alias("level"),
-        F.first("line_name", ignorenulls=True).alias("line_name"),
         F.count(F.lit(1)).alias("incident_count"),
         F.coalesce(F.sum("duration_min"), F.lit(0.0)).alias("disruption_min"),
-    )
+    ).withColumn("line_name", line_name_of(F.col("line_id"), config))
 
 
 def split_day_level_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -135,6 +148,7 @@ def line_cause_daily_counts(incidents: DataFrame, config: AnalysisConfig = DEFAU
     return (
         tracked_only(rows, config)
         .groupBy("date", "line_id", "cause")
-        .agg(F.first("line_name").alias("line_name"), F.count(F.lit(1)).alias("incident_count"))
-        .select("date", "line_id", "line_name", "cause", "incident_count")
+        .agg(F.count(F.lit(1)).alias("incident_count"))
+        .select("date", "line_id", line_name_of(F.col("line_id"), config).alias("line_name"), "cause",
+                "incident_count")
     )

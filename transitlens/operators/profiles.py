@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.config import DEFAULT_CONFIG, ERAS, MONTH_LABELS, AnalysisConfig
-from transitlens.operators.facts import tracked_only, with_cause
+from transitlens.operators.facts import line_name_of, tracked_only, with_cause
 
 
 def monthly_totals(incidents: DataFrame) -> DataFrame:
@@ -362,7 +362,7 @@ def top_and_bottom(df: DataFrame, by: Sequence[str], metric: str, key: str) -> D
     return r.select(*by, kind.alias("kind"), key, metric).where(F.col("kind").isNotNull())
 
 
-def duration_by_line_day(incidents: DataFrame) -> DataFrame:
+def duration_by_line_day(incidents: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per date and single line: incidents, and the exact median and mean of known durations.
 
     Rows are first counted per (date, line, duration), so a line-day that holds a
@@ -373,10 +373,10 @@ def duration_by_line_day(incidents: DataFrame) -> DataFrame:
     counted = (
         incidents.where(F.col("line_id").isNotNull())
         .groupBy("date", "line_id", "duration_min")
-        .agg(F.first("line_name").alias("line_name"), F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     stats = duration_stats(counted, [], arm=F.col("duration_min").isNotNull())
-    return counted.groupBy("date", "line_id").agg(
-        F.first("line_name").alias("line_name"), F.sum("n").alias("incident_count"), *stats,
-    ).select("date", "line_id", "line_name", "incident_count", "median_min", "mean_min",
+    return counted.groupBy("date", "line_id").agg(F.sum("n").alias("incident_count"), *stats).select(
+        "date", "line_id", line_name_of(F.col("line_id"), config).alias("line_name"),
+        "incident_count", "median_min", "mean_min",
              F.coalesce(F.col("row_count"), F.lit(0)).alias("timed_count"))

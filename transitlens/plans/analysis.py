@@ -89,7 +89,7 @@ class Analysis:
 
     @cached_property
     def line_daily(self) -> DataFrame:
-        return self._keep(facts.line_daily_facts(self.incidents), "line_daily")
+        return self._keep(facts.line_daily_facts(self.incidents, config=self.config), "line_daily")
 
     @cached_property
     def cause_daily(self) -> DataFrame:

@@ -397,7 +397,8 @@ def line_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_by_line_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and mean disruption minutes per single line and date."""
-    return profiles.duration_by_line_day(_a(spark, data_dir).incidents)
+    a = _a(spark, data_dir)
+    return profiles.duration_by_line_day(a.incidents, a.config)
 
 
 def duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:

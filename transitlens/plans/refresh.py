@@ -42,7 +42,7 @@ def run_layers(
     weather = read_layer(spark, root, "silver", "clean_weather", fmt)
 
     write_layer(daily_facts(incidents), root, "gold", "fact_daily", fmt)
-    write_layer(line_daily_facts(incidents), root, "gold", "fact_by_line", fmt)
+    write_layer(line_daily_facts(incidents, config=config), root, "gold", "fact_by_line", fmt)
     write_layer(weather, root, "gold", "fact_weather", fmt)
     daily = read_layer(spark, root, "gold", "fact_daily", fmt)
     write_layer(daily_with_weather(daily, weather), root, "gold", "fact_joined", fmt)
