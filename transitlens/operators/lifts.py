@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.config import DEFAULT_CONFIG, WEATHER_FLAGS, AnalysisConfig
@@ -106,19 +106,29 @@ def calendar_lifts(trimmed_calendar: DataFrame,
 def per_event_lift(trimmed: DataFrame, days: DataFrame) -> DataFrame:
     """Lift per event name against every other trimmed date (other events included).
 
-    The baseline of an event is the series total minus the event's own days,
-    so the series is scanned once and joined once to the event days.
+    The baseline of an event is the series total minus the event's own days. Each
+    trimmed date carries the array of its event names (event days are one row per
+    date and event); exploding it with one extra total entry feeds a single
+    aggregate, so the series is read once. The window that hands the total to
+    every event row runs over the grouped result, one row per event.
     """
-    all_days = trimmed.select(F.count(F.lit(1))).scalar()
-    all_total = trimmed.select(F.sum("incident_count")).scalar()
-    ev = trimmed.select("date", "incident_count").join(
-        F.broadcast(days.select("date", "event_name")), "date")
-    g = ev.groupBy("event_name").agg(
+    names = days.groupBy("date").agg(F.collect_set("event_name").alias("_events"))
+    per_date = trimmed.select("date", "incident_count").join(F.broadcast(names), "date", "left")
+    events = F.transform(F.coalesce(F.col("_events"), F.array().cast("array<string>")),
+                         lambda e: F.struct(F.lit(False).alias("_is_total"), e.alias("event_name")))
+    total = F.struct(F.lit(True).alias("_is_total"), F.lit(None).cast("string").alias("event_name"))
+    rows = per_date.select(F.explode(F.concat(F.array(total), events)).alias("k"), "incident_count").select(
+        "k._is_total", "k.event_name", "incident_count")
+    g = rows.groupBy("_is_total", "event_name").agg(
         F.count(F.lit(1)).alias("event_days"),
         F.sum("incident_count").alias("_ev_total"),
     )
-    base_days = all_days - F.col("event_days")
-    base_mean = F.try_divide(all_total - F.col("_ev_total"), base_days)
+    whole = Window.partitionBy()
+    all_days = F.max(F.when(F.col("_is_total"), F.col("event_days"))).over(whole)
+    all_total = F.max(F.when(F.col("_is_total"), F.col("_ev_total"))).over(whole)
+    g = g.withColumns({"_all_days": all_days, "_all_total": all_total}).where(~F.col("_is_total"))
+    base_days = F.col("_all_days") - F.col("event_days")
+    base_mean = F.try_divide(F.col("_all_total") - F.col("_ev_total"), base_days)
     mean = F.col("_ev_total") / F.col("event_days")
     return g.select(
         "event_name", "event_days",
