@@ -52,12 +52,21 @@ def calendar_dimension(
     ``activity_index = weekend + 2 * holiday + 3 * major_event`` (0-6); games do
     not count.
     """
-    spine = date_spine(incidents, start)
+    return with_calendar(date_spine(incidents, start), holidays, windows, games)
+
+
+def with_calendar(dated: DataFrame, holidays: DataFrame, windows: DataFrame, games: DataFrame) -> DataFrame:
+    """Every row of ``dated`` with the calendar columns of its date (no NULL flag or name).
+
+    For rows of a dated fact table this equals a left join to the dense calendar
+    whenever the dates lie inside its range, without the extra pass over the
+    incident log that finds the range. The side tables hold one row per date.
+    """
     hol = holidays.groupBy("date").agg(F.min("holiday_name").alias("holiday_name"))
     ev = event_labels(event_days(windows))
     gm = games.select("date", "opponent", "game_type")
     cal = (
-        spine.join(F.broadcast(hol), "date", "left")
+        dated.join(F.broadcast(hol), "date", "left")
         .join(F.broadcast(ev), "date", "left")
         .join(F.broadcast(gm), "date", "left")
     )
@@ -66,7 +75,7 @@ def calendar_dimension(
     event_name = F.coalesce(F.col("event_name"), F.lit(""))
     is_major = event_name != ""
     return cal.select(
-        "date",
+        "date", *[c for c in dated.columns if c != "date"],
         is_holiday.alias("is_holiday"),
         F.coalesce("holiday_name", F.lit("")).alias("holiday_name"),
         is_weekend.alias("is_weekend"),
@@ -87,7 +96,11 @@ def daily_with_calendar(daily: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def calendar_lookup(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per fact date, non-NULL calendar flags with holiday, event and opponent names."""
-    j = daily.select("date").join(F.broadcast(calendar), "date", "left")
+    return lookup_columns(daily.select("date").join(F.broadcast(calendar), "date", "left"))
+
+
+def lookup_columns(j: DataFrame) -> DataFrame:
+    """Date, the four calendar flags (false when NULL) and the three names ('' when NULL)."""
     return j.select(
         "date",
         *[F.coalesce(c, F.lit(False)).alias(c)
