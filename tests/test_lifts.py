@@ -102,3 +102,24 @@ def test_activity_effect(spark):
     assert r.r == pytest.approx(np.corrcoef([0, 0, 3, 5, 1], [4, 6, 10, 14, 7])[0, 1])
     const = spark.createDataFrame([(0, 4), (0, 6)], "activity_index int, incident_count bigint")
     assert lifts.activity_effect(const).first().r is None
+
+
+def test_trimmed_cause_day_flags_equals_join_to_trimmed_flags(spark):
+    from transitlens.config import DEFAULT_CONFIG
+    from transitlens.operators.facts import trim_partial_month
+
+    tracked = DEFAULT_CONFIG.tracked_causes
+    cause_daily = spark.createDataFrame(
+        [(dt.date(2020, 1, 5), tracked[0], 2), (dt.date(2020, 1, 31), tracked[1], 1),
+         (dt.date(2020, 2, 3), tracked[0], 4), (dt.date(2020, 2, 3), tracked[2], 1),
+         # the latest date holds only an untracked cause; it still sets the trim boundary
+         (dt.date(2020, 2, 10), "Autre chose", 3)],
+        "date date, cause string, incident_count bigint")
+    wx = _weather(spark, {dt.date(2020, 1, 5): {"snow": True}, dt.date(2020, 2, 3): {"snow": True, "rain": True}})
+    daily = cause_daily.groupBy("date").agg(F.sum("incident_count").alias("incident_count"))
+    expected = lifts.cause_day_flags(cause_daily.where(F.col("cause").isin(*tracked)),
+                                     day_flags(trim_partial_month(daily), wx))
+    got = lifts.trimmed_cause_day_flags(cause_daily, wx)
+    assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+    feb = [r for r in got.collect() if r.date == dt.date(2020, 2, 3)]
+    assert feb and not any(r.snow_day_flag for r in feb)

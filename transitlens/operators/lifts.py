@@ -145,6 +145,24 @@ def cause_day_flags(cause_daily: DataFrame, trimmed_flags: DataFrame,
     return j.withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in flags})
 
 
+def trimmed_cause_day_flags(cause_daily: DataFrame, weather: DataFrame,
+                            config: AnalysisConfig = DEFAULT_CONFIG,
+                            flags: Sequence[str] = tuple(WEATHER_FLAGS)) -> DataFrame:
+    """Tracked cause-day rows with same-day weather flags; rows of a partial last month are baseline.
+
+    Equals :func:`cause_day_flags` over the trimmed flags, but reads the trim
+    boundary (the latest incident date) from the cause-day rows, which cover
+    every incident date, so the incident log is aggregated once. The window runs
+    over cause-day rows (days times causes), never incident rows.
+    """
+    latest = F.max("date").over(Window.partitionBy())
+    in_trim = (latest == F.last_day(latest)) | (F.col("date") < F.trunc(latest, "month"))
+    rows = cause_daily.withColumn("_in_trim", in_trim).where(F.col("cause").isin(*config.tracked_causes))
+    j = rows.join(F.broadcast(weather.select("date", *flags)), "date", "left")
+    return j.select("date", "cause", "incident_count",
+                    *[F.coalesce(F.col("_in_trim") & F.col(f), F.lit(False)).alias(f) for f in flags])
+
+
 def cause_weather_matrix(cause_flagged: DataFrame,
                          flags: Sequence[str] = tuple(WEATHER_FLAGS)) -> DataFrame:
     """Lift of each tracked cause's daily count for each weather flag, in long form."""

@@ -216,7 +216,7 @@ def duration_weather_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cause_flagged(a: Analysis) -> DataFrame:
-    return lifts.cause_day_flags(a.tracked_cause_daily, a.trimmed_flags)
+    return lifts.trimmed_cause_day_flags(a.cause_daily, a.weather, a.config)
 
 
 def cause_weather_lift(spark: SparkSession, data_dir: str) -> DataFrame:
