@@ -112,7 +112,7 @@ class Analysis:
         return cal.calendar_dimension(dated, self.table("holiday_calendar"), self.table("event_windows"),
                                       self.home_games, self.config.start_date)
 
-    def _with_calendar(self, dated: DataFrame) -> DataFrame:
+    def with_calendar(self, dated: DataFrame) -> DataFrame:
         """Rows of a table keyed by incident dates, with their calendar columns."""
         return cal.with_calendar(dated, self.table("holiday_calendar"), self.table("event_windows"),
                                  self.home_games)
@@ -134,7 +134,7 @@ class Analysis:
         """
         daily = self.daily
         wx = self.weather.select("date", *FLAG_COLUMNS, *MEASURES)
-        ctx = (self._with_calendar(daily).join(F.broadcast(wx), "date", "left")
+        ctx = (self.with_calendar(daily).join(F.broadcast(wx), "date", "left")
                .withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in FLAG_COLUMNS}))
         whole = Window.partitionBy()
         in_order = Window.orderBy("date")
@@ -183,19 +183,19 @@ class Analysis:
     @cached_property
     def daily_calendar(self) -> DataFrame:
         if not self.materialize:
-            return self._with_calendar(self.daily)
+            return self.with_calendar(self.daily)
         return self.day_context.select(*DAILY_COLUMNS, *CALENDAR_VALUES)
 
     @cached_property
     def trimmed_calendar(self) -> DataFrame:
         if not self.materialize:
-            return self._with_calendar(self.trimmed)
+            return self.with_calendar(self.trimmed)
         return self._trimmed_context.select(*DAILY_COLUMNS, *CALENDAR_VALUES)
 
     @cached_property
     def calendar_lookup(self) -> DataFrame:
         if not self.materialize:
-            return cal.lookup_columns(self._with_calendar(self.daily.select("date")))
+            return cal.lookup_columns(self.with_calendar(self.daily.select("date")))
         return self.day_context.select(
             "date", "is_holiday", "is_weekend", "is_major_event", "is_home_game",
             "holiday_name", "event_name", "opponent")

@@ -342,8 +342,8 @@ def cause_lift_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     of the trimmed series.
     """
     a = _a(spark, data_dir)
-    days = a.trimmed_flags.select("date", "snow_day_flag").join(
-        F.broadcast(a.calendar.select("date", "is_home_game")), "date", "left")
+    days = a.with_calendar(a.trimmed_flags.select("date", "snow_day_flag")).select(
+        "date", "snow_day_flag", "is_home_game")
     return lifts.cause_lift_by_line(line_cause_daily_counts(a.incidents, a.config), days)
 
 
