@@ -39,12 +39,14 @@ def reliability_daily(trimmed: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
     ``100 - 50 max(n/base_n - 1, 0) - 50 max(min/base_min - 1, 0)``, clipped to
     0-100 and rounded to one decimal. A zero monthly median voids the series.
+    The monthly medians are window aggregates over (keys, month) of the daily
+    rows, so the series is computed once rather than once per join side.
     """
-    month = F.month("date")
-    base = trimmed.groupBy(*keys, month.alias("month")).agg(
-        F.median("incident_count").alias("baseline_incidents"),
-        F.median("total_disruption_min").alias("baseline_disruption_min"))
-    j = trimmed.withColumn("month", month).join(F.broadcast(base), [*keys, "month"])
+    by_month = Window.partitionBy(*keys, "month")
+    j = trimmed.withColumn("month", F.month("date")).withColumns({
+        "baseline_incidents": F.median("incident_count").over(by_month),
+        "baseline_disruption_min": F.median("total_disruption_min").over(by_month),
+    })
     ok = F.min(F.least("baseline_incidents", "baseline_disruption_min")).over(Window.partitionBy(*keys)) > 0
     raw = (F.lit(100.0)
            - 50 * F.greatest(F.col("incident_count") / F.col("baseline_incidents") - 1, F.lit(0.0))
