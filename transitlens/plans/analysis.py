@@ -169,8 +169,9 @@ class Analysis:
     def trimmed_lookup(self) -> DataFrame:
         """Trimmed daily rows with ``snow_or_prev_flag``."""
         if not self.materialize:
-            return self.trimmed.join(
-                F.broadcast(self.weather_lookup.select("date", "snow_or_prev_flag")), "date", "left")
+            flagged = weather_ops.day_flags(self.trimmed, self.weather)
+            return flagged.select(*DAILY_COLUMNS,
+                                  weather_ops.flag_or_previous("snow_day_flag").alias("snow_or_prev_flag"))
         return self._trimmed_context.select(*DAILY_COLUMNS, "snow_or_prev_flag")
 
     @cached_property
