@@ -16,6 +16,7 @@ shuffle for exact percentiles; permutation blocks return exceedance counts.
 from __future__ import annotations
 
 import sys
+import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
+from transitlens.session import shared_work_dir
 
 TEST_COLUMNS = ("lift", "flag_mean", "baseline_mean", "ci_low", "ci_high", "p_value",
                 "n_flag", "n_baseline")
@@ -82,6 +84,20 @@ _DRAW_SCHEMA = StructType([
 ])
 
 
+def _stored(stats: DataFrame) -> DataFrame:
+    """Write the per-group arms once to the shared work folder and read them back.
+
+    The arms feed the bootstrap blocks, the permutation blocks and the final
+    join; reading the stored table keeps those three uses from recomputing the
+    sample from the logs, and a lost executor during the CPU-heavy resampling
+    recomputes from the stored arms. The table has one row per group.
+    """
+    spark = stats.sparkSession
+    path = f"{shared_work_dir(spark)}/lift_tests/{uuid.uuid4().hex}"
+    stats.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def lift_test(
     sample: DataFrame,
     by: Sequence[str] = (),
@@ -113,7 +129,7 @@ def lift_test(
         F.array_sort(F.collect_list(F.when(~f, v))).alias("base_values"),
     ).withColumn("lift", F.try_divide(F.col("flag_mean"), F.col("baseline_mean")))
     gkey = F.to_json(F.struct(*[F.col(c) for c in by])) if by else F.lit("all")
-    stats = stats.withColumn("gkey", gkey)
+    stats = _stored(stats.withColumn("gkey", gkey))
     eligible = stats.where(
         (F.col("n_flag") >= config.min_arm_size) & (F.col("n_baseline") >= config.min_arm_size)
         & F.col("lift").isNotNull())
