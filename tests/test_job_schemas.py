@@ -81,6 +81,7 @@ EXPECTED_COLUMNS = {
     'calendar_day_lift': [('flag', 'string'), ('flag_days', 'bigint'), ('baseline_days', 'bigint'), ('zero_days', 'bigint'), ('flag_mean', 'double'), ('baseline_mean', 'double'), ('lift', 'double')],
     'cause_lift_by_line': [('line_id', 'int'), ('line_name', 'string'), ('cause', 'string'), ('context', 'string'), ('flag_mean', 'double'), ('baseline_mean', 'double'), ('flag_days', 'bigint'), ('baseline_days', 'bigint'), ('lift', 'double')],
     'duration_by_line_day': [('date', 'date'), ('line_id', 'int'), ('line_name', 'string'), ('incident_count', 'bigint'), ('median_min', 'double'), ('mean_min', 'double'), ('timed_count', 'bigint')],
+    'line_calendar_day_lift': [('line_id', 'int'), ('line_name', 'string'), ('flag', 'string'), ('flag_days', 'bigint'), ('baseline_days', 'bigint'), ('zero_days', 'bigint'), ('flag_mean', 'double'), ('baseline_mean', 'double'), ('lift', 'double')],
     'trimmed_daily': [('date', 'date'), ('incident_count', 'bigint'), ('total_disruption_min', 'double')],
     'weather_lifts': [('flag', 'string'), ('flag_mean', 'double'), ('baseline_mean', 'double'), ('flag_days', 'bigint'), ('baseline_days', 'bigint'), ('lift', 'double')],
     'weather_lookup': [('date', 'date'), ('snow_day_flag', 'boolean'), ('heavy_rain_flag', 'boolean'), ('cold_snap_flag', 'boolean'), ('freeze_thaw_flag', 'boolean'), ('snow_or_prev_flag', 'boolean'), ('any_weather_flag', 'boolean'), ('max_temp_c', 'double'), ('min_temp_c', 'double'), ('total_precip_mm', 'double'), ('total_snow_cm', 'double')],

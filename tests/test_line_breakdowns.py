@@ -106,3 +106,33 @@ def test_calendar_day_lift_drops_partial_last_month(spark):
     filled = lifts.zero_filled_daily(daily, calendar, weather)
     assert filled.count() == 31
     assert filled.agg({"date": "max"}).first()[0] == dt.date(2021, 1, 31)
+
+
+def test_line_calendar_day_lift_matches_pandas(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    a = jobs._a(spark, folder)
+    line_daily = a.line_daily.select("date", "line_id", "incident_count").toPandas()
+    cal = a.calendar.select("date", "is_holiday", "is_major_event", "is_home_game").toPandas()
+    wx = a.weather.select("date", "snow_day_flag", "heavy_rain_flag", "cold_snap_flag",
+                          "freeze_thaw_flag").toPandas()
+    latest = cal["date"].max()
+    month_end = (pd.Timestamp(latest) + pd.offsets.MonthEnd(0)).date()
+    keep = cal["date"] if latest == month_end else cal["date"][cal["date"] < latest.replace(day=1)]
+    flags = ["snow_day_flag", "heavy_rain_flag", "cold_snap_flag", "freeze_thaw_flag",
+             "is_holiday", "is_major_event", "is_home_game"]
+    expected = {}
+    for line in (1, 2, 4, 5):
+        grid = cal[cal["date"].isin(keep)].merge(wx, on="date", how="left")
+        counts = line_daily[line_daily["line_id"] == line][["date", "incident_count"]]
+        grid = grid.merge(counts, on="date", how="left").fillna({"incident_count": 0})
+        for f in flags:
+            on = grid[f].fillna(False).astype(bool)
+            fm, bm = grid["incident_count"][on].mean(), grid["incident_count"][~on].mean()
+            lift = fm / bm if on.any() and (~on).any() and bm else None
+            expected[(line, f)] = (int(on.sum()), int((~on).sum()), fm if on.any() else None, lift)
+    got = jobs.line_calendar_day_lift(spark, folder).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        fd, bd, fm, lift = expected[(r.line_id, r.flag)]
+        assert (r.flag_days, r.baseline_days) == (fd, bd)
+        assert _close(r.flag_mean, fm) and _close(r.lift, lift)

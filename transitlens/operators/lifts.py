@@ -234,18 +234,42 @@ def zero_filled_daily(daily: DataFrame, calendar: DataFrame, weather: DataFrame,
     return trim_partial_month(filled)
 
 
+def zero_filled_line_daily(line_daily: DataFrame, calendar: DataFrame, weather: DataFrame,
+                           lines: dict[int, str], flags: Sequence[str] = tuple(WEATHER_FLAGS)) -> DataFrame:
+    """Every calendar day for every configured line, with its count (0 without incidents).
+
+    The grid is the dense calendar with the line list exploded onto each day, so
+    it holds days times lines rows; the partial last month of the network range
+    is dropped for every line alike.
+    """
+    line_list = F.array(*[F.struct(F.lit(i).alias("line_id"), F.lit(n).alias("line_name"))
+                          for i, n in lines.items()])
+    grid = calendar.select("date", "is_holiday", "is_major_event", "is_home_game",
+                           F.explode(line_list).alias("_l")).select("date", "_l.*", "is_holiday",
+                                                                     "is_major_event", "is_home_game")
+    j = (grid.join(line_daily.select("date", "line_id", "incident_count"), ["date", "line_id"], "left")
+         .join(F.broadcast(weather.select("date", *flags)), "date", "left"))
+    filled = j.select(
+        "date", "line_id", "line_name",
+        F.coalesce(F.col("incident_count"), F.lit(0)).alias("incident_count"),
+        *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags],
+        "is_holiday", "is_major_event", "is_home_game")
+    return trim_partial_month(filled)
+
+
 def calendar_day_lift(filled: DataFrame,
-                      flags: Sequence[str] = (*WEATHER_FLAGS, "is_holiday", "is_major_event", "is_home_game")
-                      ) -> DataFrame:
+                      flags: Sequence[str] = (*WEATHER_FLAGS, "is_holiday", "is_major_event", "is_home_game"),
+                      by: Sequence[str] = ()) -> DataFrame:
     """Lift per weather and calendar flag over a zero-filled daily series.
 
     Means over incident days only overstate a sparse series; here a day without
     incidents counts as 0 in its arm. ``zero_days`` tells how many such days the
     arms hold together.
     """
-    long = unpivot_flags(filled, flags, ["date", "incident_count"])
+    long = unpivot_flags(filled, flags, [*by, "date", "incident_count"])
     f = F.coalesce(F.col("flag_value"), F.lit(False))
-    return long.groupBy("flag").agg(
+    return long.groupBy(*by, "flag").agg(
         *lift_aggregates(f, F.col("incident_count")),
         F.count_if(F.col("incident_count") == 0).alias("zero_days"),
-    ).select("flag", "flag_days", "baseline_days", "zero_days", "flag_mean", "baseline_mean", lift_ratio())
+    ).select(*by, "flag", "flag_days", "baseline_days", "zero_days", "flag_mean", "baseline_mean",
+             lift_ratio())

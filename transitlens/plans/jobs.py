@@ -353,6 +353,20 @@ def calendar_day_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifts.calendar_day_lift(lifts.zero_filled_daily(a.daily, a.calendar, a.weather))
 
 
+def line_calendar_day_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather and calendar lifts per single line over zero-filled daily line series.
+
+    Quiet days are far more common per line than network-wide, so means over
+    incident days alone overstate each line's level most.
+    """
+    a = _a(spark, data_dir)
+    names: dict[int, str] = {}
+    for line_id, name in a.config.lines.values():
+        names.setdefault(line_id, name)
+    filled = lifts.zero_filled_line_daily(a.line_daily, a.calendar, a.weather, names)
+    return lifts.calendar_day_lift(filled, by=["line_id", "line_name"])
+
+
 def significance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sig.significance_table(_a(spark, data_dir, reused=True))
 
