@@ -309,7 +309,31 @@ def duration_weather_lift(incidents: DataFrame, trimmed_flags: DataFrame,
     rows = with_cause(incidents.where(F.col("duration_min").isNotNull()), config)
     tracked = F.when(F.col("cause").isin(*config.tracked_causes), F.col("cause"))
     per_day = rows.groupBy("date", tracked.alias("cause"), "duration_min").agg(F.count(F.lit(1)).alias("n"))
-    j = per_day.join(trimmed_flags.select("date", *flags), "date", "left")
+    return _duration_flag_lift(per_day.join(trimmed_flags.select("date", *flags), "date", "left"), flags)
+
+
+def duration_weather_lift_trimmed(incidents: DataFrame, weather: DataFrame, flags: Sequence[str],
+                                  config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`duration_weather_lift` against same-day weather flags of the trimmed series.
+
+    Rows are counted per (date, cause, duration) over every clean incident first;
+    the trim boundary (latest incident date) comes from those counts, so the log is
+    aggregated once. Rows of the partial last month are baseline, as are dates
+    without a weather observation.
+    """
+    tracked = F.when(F.col("cause").isin(*config.tracked_causes), F.col("cause"))
+    per_day = with_cause(incidents, config).groupBy("date", tracked.alias("cause"), "duration_min").agg(
+        F.count(F.lit(1)).alias("n"))
+    latest = F.max("date").over(Window.partitionBy())
+    in_trim = (latest == F.last_day(latest)) | (F.col("date") < F.trunc(latest, "month"))
+    timed = per_day.withColumn("_in_trim", in_trim).where(F.col("duration_min").isNotNull())
+    j = timed.join(F.broadcast(weather.select("date", *flags)), "date", "left")
+    j = j.select("date", "cause", "duration_min", "n", *[(F.col("_in_trim") & F.col(f)).alias(f) for f in flags])
+    return _duration_flag_lift(j, flags)
+
+
+def _duration_flag_lift(j: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Flag against baseline duration statistics per scope from counted (date, cause, duration) rows."""
     scope = F.array(F.lit("Network"), F.col("cause"))
     j = j.select(F.explode(scope).alias("scope"), "duration_min", "n",
                  *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags]

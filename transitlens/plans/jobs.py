@@ -212,7 +212,7 @@ def duration_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_weather_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _a(spark, data_dir)
-    return profiles.duration_weather_lift(a.incidents, a.trimmed_flags, FLAG_COLUMNS)
+    return profiles.duration_weather_lift_trimmed(a.incidents, a.weather, FLAG_COLUMNS, a.config)
 
 
 def _cause_flagged(a: Analysis) -> DataFrame:
