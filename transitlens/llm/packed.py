@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets follow the session's shuffle partitions, so a bucket stays as small as a partition."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """As many buckets as the session has shuffle partitions, so a bucket is as small as one of them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

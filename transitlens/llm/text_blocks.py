@@ -19,6 +19,7 @@ BLOCK_BYTES = 2 << 20
 U64 = np.uint64
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_NEWLINE = np.arange(256) == 0x0A
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -73,13 +74,14 @@ class Words:
 
     ``start`` and ``end`` are byte positions, ``doc`` the text each word belongs to, ``first`` the
     number of words before each text (one more entry than texts), ``hash`` a 64-bit value that is
-    equal for equal words.
+    equal for equal words. With other ``breaks`` than white space the runs between those are split
+    off instead, such as lines.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, breaks: np.ndarray = IS_SPACE):
         data, self.at = text_bytes(texts)
         self.data = data = LOWER[data] if lower else data
-        solid = ~IS_SPACE[data]
+        solid = ~breaks[data]
         before = np.zeros(len(data) + 1, bool)
         before[1:] = solid
         after = np.zeros(len(data) + 1, bool)
