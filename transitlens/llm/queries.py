@@ -15,6 +15,8 @@ from transitlens.llm.quality_classifier import fit_quality, quality_scores
 from transitlens.llm.quality_rules import learn_rules, text_statistics, verdicts
 from transitlens.llm.substring_dedup import without_repeats
 from transitlens.llm.subword_embeddings import fold
+from transitlens.llm.text_scoring import scored_texts
+from transitlens.llm.vector_dedup import linked_vectors
 from transitlens.llm.warc import archive_pages, new_archive_folder, read_archives
 from transitlens.llm.work_tables import written
 from transitlens.sources.tables import read_table
@@ -68,6 +70,7 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mixture of 1.5 times the size of all documents takes from each of them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    docs = written(docs, "document-sizes")
     return mixed(docs, share=1.5, weights=(3, 1, 2), most=2).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
@@ -89,3 +92,15 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def near_equal_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links among all vectors of equal label with a cosine of 0.98 or more."""
+    return linked_vectors(read_table(spark, sf_dir, "embeddings"), least=0.98)
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely all documents are by word counts and by an attention model; a fifth is held out."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("learned", fold("doc_id", 5) != 1)
+    return scored_texts(docs, tokenizer_path()).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
