@@ -22,8 +22,9 @@ from transitlens.llm import packed
 from transitlens.llm.components import component_ids
 from transitlens.llm.work_tables import written
 
-#: Vectors for each pivot, pivots at most (a few MB to broadcast), and vectors that one task searches.
-PIVOT_ROWS, MOST_PIVOTS, SHARD_ROWS = 1000, 8192, 2000
+#: Vectors for each pivot, pivots at most (a few MB to broadcast), vectors that one task searches
+#: together, and queries that it answers at a time.
+PIVOT_ROWS, MOST_PIVOTS, SHARD_ROWS, QUERIES = 1000, 8192, 2000, 64
 NEIGHBOURS, WAYS_BACK, ENTRIES, SLACK = 24, 4, 8, 0.06
 #: How much less similar than the nearest a further pivot may be. Past 4 * sqrt(2 - 2 * cosine) / 2 no link can be lost.
 OVERLAP = 0.12
@@ -175,7 +176,10 @@ def _found_links(classes: DataFrame, least: float, overlap: float) -> DataFrame:
         graph = np.full((len(order), width), -1)
         graph[np.arange(width) < np.array([len(v) for v in near])[:, None]] = flat
         own = np.searchsorted(ids[order], ids[asked]) if alone else np.full(len(asked), -1)
-        q, v = range_search(x[order], graph, x[asked], own, least) if len(order) and len(asked) else (asked[:0], asked[:0])
+        # Few queries at a time, as each can have all vectors of the shard in range.
+        steps = range(0, len(asked) if len(order) else 0, QUERIES)
+        found = [range_search(x[order], graph, x[asked[i:i + QUERIES]], own[i:i + QUERIES], least) for i in steps]
+        q, v = (np.concatenate([asked[:0], *side]) for side in ([f[0] + i for f, i in zip(found, steps)], [f[1] for f in found]))
         a, b = asked[q], order[v]
         a, b = a[a != b], b[a != b]
         links = np.bincount(a, n[b] * home[a], minlength=len(ids))
