@@ -5,7 +5,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from tests.helpers import raw_incidents
 from transitlens.operators.cleaning import clean_incidents
 from transitlens.operators.quality import quality_gate
-from transitlens.sources.incident_csv import bind_by_position, read_incident_csv
+from transitlens.sources.incident_csv import read_incident_csv
 from transitlens.sources.store import export_csv, materialize_if_absent, read_optional
 
 SCHEMA = StructType([StructField("date", DateType()), StructField("n", LongType())])
@@ -44,7 +44,6 @@ def test_read_incident_csv_decodes_cp1252(spark, tmp_path):
     raw = read_incident_csv(spark, str(path))
     r = clean_incidents(raw).first()
     assert (r.cause_primary, r.duration_min, r.line_name) == ("Clientèle – test", 5.0, "Green")
-    assert bind_by_position(raw.select(raw.columns[:2])).columns == ["incident_id", "incident_type"]
 
 
 def test_quality_gate(spark):

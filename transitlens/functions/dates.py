@@ -24,17 +24,6 @@ def monday_zero_weekday(date: Column) -> Column:
     return F.weekday(date)
 
 
-def season_label(date: Column, winter: Sequence[int], summer: Sequence[int]) -> Column:
-    """winter, summer, spring (Mar-May) or fall."""
-    m = F.month(date)
-    return (
-        F.when(m.isin(*winter), "winter")
-        .when(m.isin(*summer), "summer")
-        .when(m.isin(3, 4, 5), "spring")
-        .otherwise("fall")
-    )
-
-
 def decimal_number(text: Column) -> Column:
     """Trimmed decimal text as a double; blank, ``M``, ``NaN`` and other text give NULL."""
     from transitlens.functions.text import UNICODE_SPACE

@@ -42,7 +42,8 @@ def repair_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     as_bytes = F.translate(c, _CP1252_HIGH, _CP1252_BYTES)
-    encodable = as_bytes.rlike(r"^[\x{00}-\x{FF}]*$")
+    # Control characters U+0080 to U+009F have no cp1252 byte, so text with them was not decoded from it.
+    encodable = as_bytes.rlike(r"^[\x{00}-\x{FF}]*$") & ~c.rlike(r"[\x{80}-\x{9F}]")
     decoded = F.try_validate_utf8(F.encode(as_bytes, "ISO-8859-1").cast("string"))
     suspicious = c.contains("Ã") | c.contains("â")
     return F.when(suspicious & encodable, F.coalesce(decoded, c)).otherwise(c)

@@ -44,16 +44,18 @@ def request_yearly_summary(joined: DataFrame) -> DataFrame:
 
 
 def request_totals(joined: DataFrame) -> DataFrame:
-    """Monthly sums of incidents and complaints, plus an overall row with month ``all``."""
-    g = joined.rollup(F.date_format("date", "yyyy-MM").alias("month")).agg(
+    """Monthly sums of incidents and complaints, and always an overall row with month ``all``."""
+    months = joined.groupBy(F.date_format("date", "yyyy-MM").alias("month")).agg(
         F.sum("incident_count").alias("incident_total"),
         F.sum("complaint_count").alias("complaint_total"),
         F.count(F.lit(1)).alias("days"),
-        F.avg("complaint_count").alias("complaint_mean_per_day"),
-        F.grouping_id().alias("_gid"),
-    )
-    return g.select(F.when(F.col("_gid") == 1, F.lit("all")).otherwise(F.col("month")).alias("month"),
-                    "incident_total", "complaint_total", "days", "complaint_mean_per_day")
+        F.count("complaint_count").alias("known_days"))
+    sums = [F.sum(c).alias(c) for c in ("incident_total", "complaint_total")]
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("days", "known_days")]
+    overall = months.agg(*sums, *counts).select(F.lit("all").alias("month"), *months.columns[1:])
+    return months.unionByName(overall).select(
+        "month", "incident_total", "complaint_total", "days",
+        F.try_divide("complaint_total", "known_days").alias("complaint_mean_per_day"))
 
 
 def survey_vs_reliability(survey: DataFrame, by_year: DataFrame) -> DataFrame:

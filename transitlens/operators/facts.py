@@ -79,38 +79,6 @@ def cause_daily_counts(
     )
 
 
-def day_level_facts(incidents: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Daily, line-day and cause-day facts from one scan and one shuffle.
-
-    A grouping-sets aggregate over ``(date)``, ``(date, line_id)`` and
-    ``(date, cause)``; ``level`` tells the sets apart. Split it with
-    :func:`split_day_level_facts`.
-    """
-    rows = with_cause(incidents, config)
-    return rows.groupingSets(
-        [["date"], ["date", "line_id"], ["date", "cause"]], "date", "line_id", "cause"
-    ).agg(
-        F.grouping_id().alias("level"),
-        F.count(F.lit(1)).alias("incident_count"),
-        F.coalesce(F.sum("duration_min"), F.lit(0.0)).alias("disruption_min"),
-    ).withColumn("line_name", line_name_of(F.col("line_id"), config))
-
-
-def split_day_level_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(daily facts, line daily facts, cause daily counts) of :func:`day_level_facts`.
-
-    ``level`` is the grouping id over (date, line_id, cause): 3 for the date set,
-    1 for date and line, 2 for date and cause.
-    """
-    lv = F.col("level")
-    daily = facts.where(lv == 3).select(
-        "date", "incident_count", F.col("disruption_min").alias("total_disruption_min"))
-    line = facts.where((lv == 1) & F.col("line_id").isNotNull()).select(
-        "date", "line_id", "line_name", "incident_count", "disruption_min")
-    cause = facts.where(lv == 2).select("date", "cause", "incident_count")
-    return daily, line, cause
-
-
 def tracked_only(df: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     return df.where(F.col("cause").isin(*config.tracked_causes))
 

@@ -23,11 +23,6 @@ def monthly_totals(incidents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("incident_count"))
 
 
-def _first_by(metric: Column, tie: Column, largest: bool = True) -> Column:
-    """Row number of a metric ranking with ties broken by ``tie`` ascending."""
-    return (metric.desc_nulls_last() if largest else metric.asc_nulls_last(), tie.asc_nulls_last())
-
-
 def month_of_year_means(trimmed: DataFrame) -> DataFrame:
     """Mean daily incidents per calendar month, with peak, trough and the mean of means."""
     g = trimmed.groupBy(F.month("date").alias("month")).agg(

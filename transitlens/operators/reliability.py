@@ -22,10 +22,10 @@ def rolling_mean_daily(trimmed: DataFrame, window_rows: int = 28, min_rows: int
 
 
 def flat_forecast(rolling: DataFrame, horizon_days: int = 7, keys: Sequence[str] = ()) -> DataFrame:
-    """Repeat the last trailing mean for each of the next ``horizon_days`` dates."""
+    """The last trailing mean for each of the next ``horizon_days`` dates; no rows without a last date."""
     last = rolling.groupBy(*keys).agg(
         F.max("date").alias("_last"),
-        F.max_by("rolling_mean", "date").alias("forecast_incident_count"))
+        F.max_by("rolling_mean", "date").alias("forecast_incident_count")).where(F.col("_last").isNotNull())
     return last.select(
         *keys,
         F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_k"),

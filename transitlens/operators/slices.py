@@ -1,8 +1,8 @@
 """Slice queries: filter incidents by line, cause, period, weather and calendar.
 
 Date-level conditions become semi and anti joins of the incident rows against
-the sets of qualifying dates; those sets have at most one row per day and are
-broadcast once their size is checked.
+the sets of qualifying dates; those sets have at most one row per day, and
+Spark picks the join from their stored size.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from transitlens.config import DEFAULT_CONFIG, OTHER_CAUSE, AnalysisConfig
 from transitlens.operators.facts import with_cause
-from transitlens.operators.sides import broadcast_if_small
 
 WEATHER_OPTIONS: dict[str, str] = {
     "Snow": "snow_or_prev_flag",
@@ -51,24 +50,24 @@ class Slice:
 def _weather_filter(df: DataFrame, lookup: DataFrame, option: str) -> DataFrame:
     if option in WEATHER_OPTIONS:
         days = lookup.where(F.col(WEATHER_OPTIONS[option])).select("date")
-        return df.join(broadcast_if_small(days), "date", "left_semi")
+        return df.join(days, "date", "left_semi")
     if option == "No flag":
         flagged = lookup.where(F.col("any_weather_flag")).select("date")
-        return df.join(broadcast_if_small(flagged), "date", "left_anti")
+        return df.join(flagged, "date", "left_anti")
     return df
 
 
 def _calendar_filter(df: DataFrame, lookup: DataFrame, option: str, event: str) -> DataFrame:
     if option in CALENDAR_OPTIONS:
-        df = df.join(broadcast_if_small(lookup.where(F.col(CALENDAR_OPTIONS[option])).select("date")),
+        df = df.join(lookup.where(F.col(CALENDAR_OPTIONS[option])).select("date"),
                      "date", "left_semi")
     elif option == "Weekday":
-        df = df.join(broadcast_if_small(lookup.where(F.col("is_weekend")).select("date")), "date", "left_anti")
+        df = df.join(lookup.where(F.col("is_weekend")).select("date"), "date", "left_anti")
     elif option == "No event":
-        df = df.join(broadcast_if_small(lookup.where(~F.col("is_major_event")).select("date")),
+        df = df.join(lookup.where(~F.col("is_major_event")).select("date"),
                      "date", "left_semi")
     if event:
-        df = df.join(broadcast_if_small(lookup.where(F.col("event_name").contains(event)).select("date")),
+        df = df.join(lookup.where(F.col("event_name").contains(event)).select("date"),
                      "date", "left_semi")
     return df
 
@@ -128,8 +127,8 @@ def incidents_with_context(incidents: DataFrame, weather_lookup: DataFrame,
                                "max_temp_c")
     cal = calendar_lookup.select("date", "is_holiday", "is_major_event", "is_home_game", "event_name")
     return (incidents.select(*SLICE_COLUMNS)
-            .join(broadcast_if_small(wx), "date", "left")
-            .join(broadcast_if_small(cal), "date", "left")
+            .join(wx, "date", "left")
+            .join(cal, "date", "left")
             .select("incident_id", "date", "line_name", "cause_primary", "duration_min",
                     "snow_or_prev_flag", "any_weather_flag", "total_snow_cm", "max_temp_c",
                     "is_holiday", "is_major_event", "is_home_game", "event_name"))
@@ -142,7 +141,7 @@ def incident_sample(filtered: DataFrame, weather_lookup: DataFrame, calendar_loo
         F.col("incident_id").asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in ("line_name", "cause_primary", "duration_min")]
     head = filtered.orderBy(*order).limit(n)
-    j = (head.join(broadcast_if_small(calendar_lookup.select("date", "is_holiday", "is_major_event")),
+    j = (head.join(calendar_lookup.select("date", "is_holiday", "is_major_event"),
                    "date", "left")
-         .join(broadcast_if_small(weather_lookup.select("date", "any_weather_flag")), "date", "left"))
+         .join(weather_lookup.select("date", "any_weather_flag"), "date", "left"))
     return j.select(*SLICE_COLUMNS, "is_holiday", "is_major_event", "any_weather_flag")

@@ -56,8 +56,9 @@ class Analysis:
         logs, and the stored copy cuts the lineage, so a lost executor never forces
         a rescan of the logs.
         """
-        if not self.materialize:
-            return df
+        return self._store(df, name) if self.materialize else df
+
+    def _store(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{shared_work_dir(self.spark)}/analysis/{self.run_id}/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -95,10 +96,6 @@ class Analysis:
     def cause_daily(self) -> DataFrame:
         return self._keep(facts.cause_daily_counts(self.incidents, self.config), "cause_daily")
 
-    @cached_property
-    def tracked_cause_daily(self) -> DataFrame:
-        return facts.tracked_only(self.cause_daily, self.config)
-
     # calendar parts
     @cached_property
     def home_games(self) -> DataFrame:
@@ -206,6 +203,12 @@ class Analysis:
     def requests(self) -> DataFrame:
         return request_daily_counts(self.table("request_log"), self.config.start_date)
 
+    @cached_property
+    def all_requests(self) -> DataFrame:
+        """Request counts of every day from the start date on, stored once: they are joined and tested."""
+        counts = request_daily_counts(self.table("request_log"), self.config.start_date, end=None)
+        return self._store(counts, "request_days")
+
     @cached_property
     def survey(self) -> DataFrame:
         return self.table("rider_survey")

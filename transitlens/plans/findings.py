@@ -57,7 +57,7 @@ def _sections(spark: SparkSession, data_dir: str, with_tests: bool) -> DataFrame
                   ["score", "baseline_incidents", "baseline_disruption_min"]),
         long_form(jobs.reliability_by_year(spark, data_dir), "reliability_by_year", "year",
                   ["reliability_score", "day_count"]),
-        long_form(jobs.flat_forecast(spark, data_dir).limit(1), "forecast", None,
+        long_form(jobs.flat_forecast(spark, data_dir, horizon_days=1), "forecast", None,
                   ["forecast_incident_count"]),
         long_form(jobs.complaint_incident_correlation(spark, data_dir), "requests", None, ["pairs", "r"]),
         long_form(jobs.request_yearly_summary(spark, data_dir), "requests_by_year", "year",

@@ -157,7 +157,7 @@ def weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_with_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _a(spark, data_dir)
-    return context.daily_with_requests(a.trimmed, a.requests)
+    return context.daily_with_requests(a.trimmed, a.all_requests)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,6 +441,17 @@ def reliability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.reliability_daily(_a(spark, data_dir).trimmed)
 
 
+def line_reliability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reliability of each single line against its own monthly medians."""
+    a = _a(spark, data_dir)
+    lines = (a.line_daily.join(a.trimmed.select("date"), "date", "left_semi")
+             .withColumnRenamed("disruption_min", "total_disruption_min"))
+    return (reliability.reliability_daily(lines, keys=("line_id", "line_name"))
+            .withColumnRenamed("total_disruption_min", "disruption_min")
+            .select("date", "line_id", "line_name", "month", "incident_count", "baseline_incidents",
+                    "disruption_min", "baseline_disruption_min", "reliability_score"))
+
+
 def reliability_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.reliability_index(reliability_daily(spark, data_dir))
 

@@ -56,15 +56,3 @@ def request_daily_counts(
     ``end`` defaults to today (None: unbounded); both bounds are inclusive.
     """
     return count_requests(request_dates(log, start, end))
-
-
-def merge_daily_partials(*partials: DataFrame) -> DataFrame:
-    """Add daily count tables of several extracts; overlapping dates add up."""
-    union = partials[0]
-    for p in partials[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("date").agg(
-        F.sum("complaint_count").alias("complaint_count"),
-        F.sum("total_count").alias("total_count"),
-        F.sum("information_count").alias("information_count"),
-    )

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from transitlens.session import shared_work_dir
+
+#: How exports mark a missing value, so that an empty text stays one.
+NULL_TEXT = "\\N"
+
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header and ISO dates, replacing what is there."""
-    (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("nullValue", NULL_TEXT)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True)
+    return (spark.read.schema(schema).option("header", True).option("nullValue", NULL_TEXT)
             .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
@@ -61,12 +67,15 @@ def materialize_if_absent(
     """Reuse the CSV result stored at ``path`` unless it is absent, empty or a refresh is asked.
 
     A fresh result is written and read back; an empty result is returned but not stored.
+    ``build`` runs once: its rows are staged in the work folder before they are looked at.
     """
     if not refresh:
         stored = read_optional(spark, path, schema)
         if not stored.isEmpty():
             return stored
-    fresh = build()
+    staged = f"{shared_work_dir(spark)}/staged/{uuid4().hex}"
+    build().write.parquet(staged)
+    fresh = spark.read.parquet(staged)
     if fresh.isEmpty():
         return fresh
     export_csv(fresh, path)
