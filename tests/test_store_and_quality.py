@@ -22,12 +22,16 @@ def test_csv_round_trip_and_reuse(spark, tmp_path):
 
     def build():
         calls.append(1)
-        return spark.createDataFrame([(dt.date(2021, 1, 1), 1)], SCHEMA)
+        return spark.createDataFrame([(dt.date(2021, 1, 1), len(calls))], SCHEMA)
 
-    assert [tuple(r) for r in materialize_if_absent(spark, path, SCHEMA, build).collect()] == [(dt.date(2020, 1, 2), 3)]
-    assert calls == []
-    fresh = materialize_if_absent(spark, path, SCHEMA, build, refresh=True).collect()
-    assert [tuple(r) for r in fresh] == [(dt.date(2021, 1, 1), 1)] and calls == [1]
+    results = str(tmp_path / "results")
+    first = materialize_if_absent(spark, results, SCHEMA, build)
+    again = materialize_if_absent(spark, results, SCHEMA, build)
+    assert [tuple(r) for r in again.collect()] == [(dt.date(2021, 1, 1), 1)] and calls == [1]
+    fresh = materialize_if_absent(spark, results, SCHEMA, build, refresh=True)
+    assert [tuple(r) for r in fresh.collect()] == [(dt.date(2021, 1, 1), 2)] and calls == [1, 1]
+    assert [tuple(r) for r in first.collect()] == [(dt.date(2021, 1, 1), 1)]
+    assert [tuple(r) for r in materialize_if_absent(spark, results, SCHEMA, build).collect()] == [(dt.date(2021, 1, 1), 2)]
     missing = str(tmp_path / "missing")
     assert read_optional(spark, missing, SCHEMA).count() == 0
     empty = materialize_if_absent(spark, missing, SCHEMA, lambda: spark.createDataFrame([], SCHEMA))

@@ -152,12 +152,14 @@ def trimmed_cause_day_flags(cause_daily: DataFrame, weather: DataFrame,
 
     Equals :func:`cause_day_flags` over the trimmed flags, but reads the trim
     boundary (the latest incident date) from the cause-day rows, which cover
-    every incident date, so the incident log is aggregated once. The window runs
-    over cause-day rows (days times causes), never incident rows.
+    every incident date, so the incident log is aggregated once. Untracked causes
+    count as one first, so the window sees a few rows a day however varied the texts are.
     """
+    tracked = F.when(F.col("cause").isin(*config.tracked_causes), F.col("cause")).alias("cause")
+    cause_daily = cause_daily.groupBy("date", tracked).agg(F.sum("incident_count").alias("incident_count"))
     latest = F.max("date").over(Window.partitionBy())
     in_trim = (latest == F.last_day(latest)) | (F.col("date") < F.trunc(latest, "month"))
-    rows = cause_daily.withColumn("_in_trim", in_trim).where(F.col("cause").isin(*config.tracked_causes))
+    rows = cause_daily.withColumn("_in_trim", in_trim).where(F.col("cause").isNotNull())
     j = rows.join(F.broadcast(weather.select("date", *flags)), "date", "left")
     return j.select("date", "cause", "incident_count",
                     *[F.coalesce(F.col("_in_trim") & F.col(f), F.lit(False)).alias(f) for f in flags])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from transitlens.config import DEFAULT_CONFIG, ERAS, MONTH_LABELS, AnalysisConfig
 from transitlens.operators.facts import line_name_of, tracked_only, with_cause
+from transitlens.sources.store import staged
 
 
 def monthly_totals(incidents: DataFrame) -> DataFrame:
@@ -311,15 +312,15 @@ def duration_weather_lift_trimmed(incidents: DataFrame, weather: DataFrame, flag
                                   config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """:func:`duration_weather_lift` against same-day weather flags of the trimmed series.
 
-    Rows are counted per (date, cause, duration) over every clean incident first;
+    Rows are counted per (date, cause, duration) over every clean incident and stored;
     the trim boundary (latest incident date) comes from those counts, so the log is
     aggregated once. Rows of the partial last month are baseline, as are dates
     without a weather observation.
     """
     tracked = F.when(F.col("cause").isin(*config.tracked_causes), F.col("cause"))
-    per_day = with_cause(incidents, config).groupBy("date", tracked.alias("cause"), "duration_min").agg(
-        F.count(F.lit(1)).alias("n"))
-    latest = F.max("date").over(Window.partitionBy())
+    per_day = staged(with_cause(incidents, config).groupBy("date", tracked.alias("cause"), "duration_min").agg(
+        F.count(F.lit(1)).alias("n")))
+    latest = F.lit(per_day.agg(F.max("date")).first()[0]).cast("date")
     in_trim = (latest == F.last_day(latest)) | (F.col("date") < F.trunc(latest, "month"))
     timed = per_day.withColumn("_in_trim", in_trim).where(F.col("duration_min").isNotNull())
     j = timed.join(F.broadcast(weather.select("date", *flags)), "date", "left")

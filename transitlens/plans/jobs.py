@@ -1,7 +1,7 @@
 """Named analysis jobs: each takes a session and a folder of landed tables.
 
-Every job returns a lazy DataFrame over the given tables; the work of each one
-grows with the incident and request logs it reads.
+Jobs that use a result several times, and those whose purpose is a stored table, write it when
+called; the others return lazy DataFrames.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from transitlens.operators.quality import quality_gate as _quality_gate
 from transitlens.operators.weather import FLAG_COLUMNS
 from transitlens.plans import significance as sig
 from transitlens.plans.analysis import Analysis
+from transitlens.session import lasting_work_dir
 from transitlens.sources.schedule import game_type_counts as _game_type_counts
-from transitlens.sources.store import (export_csv, materialize_if_absent, read_csv_table, read_layer,
-                                       write_layer)
+from transitlens.sources.store import (export_csv, input_version, materialize_if_absent, new_version,
+                                       read_csv_table, write_layer)
+from transitlens.sources.tables import is_single_file
 from transitlens.sources.weather_json import flatten_weather_pages as _flatten_weather_pages
 
 
@@ -69,9 +71,12 @@ def shared_analysis(spark: SparkSession, data_dir: str, config: AnalysisConfig =
 # --- where jobs keep what they write -------------------------------------------------
 
 def _store_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder for tables derived from ``data_dir``, under the shared work folder."""
-    from transitlens.session import shared_work_dir
-    return f"{shared_work_dir(spark)}/stored/{hashlib.sha1(data_dir.encode('utf-8')).hexdigest()[:16]}"
+    """Folder for tables derived from ``data_dir``, the same in every session."""
+    return f"{lasting_work_dir(spark)}/stored/{hashlib.sha1(data_dir.encode('utf-8')).hexdigest()[:16]}"
+
+
+def _input_version(spark: SparkSession, data_dir: str, table: str) -> str:
+    return input_version(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
 # --- silver and gold tables -------------------------------------------------------
@@ -79,15 +84,13 @@ def _store_root(spark: SparkSession, data_dir: str) -> str:
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the incident export and write it as the silver incidents table."""
     root = _store_root(spark, data_dir)
-    write_layer(_a(spark, data_dir).incidents, root, "silver", "clean_incidents")
-    return read_layer(spark, root, "silver", "clean_incidents")
+    return write_layer(_a(spark, data_dir).incidents, root, "silver", "clean_incidents")
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the daily weather file and write it as the silver weather table."""
     root = _store_root(spark, data_dir)
-    write_layer(_a(spark, data_dir).weather, root, "silver", "clean_weather")
-    return read_layer(spark, root, "silver", "clean_weather")
+    return write_layer(_a(spark, data_dir).weather, root, "silver", "clean_weather")
 
 
 def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,15 +115,15 @@ def cause_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_weather_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the landed weather pages and export them as CSV with ISO dates."""
     rows = _flatten_weather_pages(_a(spark, data_dir).table("weather_pages"))
-    path = f"{_store_root(spark, data_dir)}/export/weather_daily_csv"
+    path = new_version(f"{_store_root(spark, data_dir)}/export/weather_daily_csv")
     export_csv(rows, path)
     return read_csv_table(spark, path, rows.schema)
 
 
 def extract_home_games(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
-    """Home games, stored as CSV and reused on later calls unless ``refresh``."""
+    """Home games, stored as CSV and reused until the schedule files change or ``refresh`` is set."""
     a = _a(spark, data_dir)
-    path = f"{_store_root(spark, data_dir)}/export/home_games_csv"
+    path = f"{_store_root(spark, data_dir)}/export/home_games_csv/{_input_version(spark, data_dir, 'schedule_pages')}"
     return materialize_if_absent(spark, path, HOME_GAMES_SCHEMA, lambda: a.home_games, refresh)
 
 
@@ -129,9 +132,13 @@ def game_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_daily_counts(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
-    """Daily request counts, stored as CSV and reused on later calls unless ``refresh``."""
+    """Daily request counts up to today, stored as CSV.
+
+    They are reused on the same day until the request log changes or ``refresh`` is set.
+    """
     a = _a(spark, data_dir)
-    path = f"{_store_root(spark, data_dir)}/export/request_daily_counts_csv"
+    version = f"{_input_version(spark, data_dir, 'request_log')}-{dt.date.today():%Y%m%d}"
+    path = f"{_store_root(spark, data_dir)}/export/request_daily_counts_csv/{version}"
     return materialize_if_absent(spark, path, REQUEST_COUNTS_SCHEMA, lambda: a.requests, refresh)
 
 
@@ -544,27 +551,30 @@ def request_daily_counts_range(spark: SparkSession, data_dir: str, start: dt.dat
 
 # --- streams ----------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    import uuid
+def _stream_dirs(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Daily table and checkpoint of the stream over a landed table, the same in every session.
 
-    from transitlens.session import shared_work_dir
-    run = f"{shared_work_dir(spark)}/streams/{name}/{uuid.uuid4().hex}"
+    A folder only gains files. A log that is one file is rewritten as a whole, which starts a new stream.
+    """
+    source = f"{data_dir.rstrip('/')}/{table}.parquet"
+    version = _input_version(spark, data_dir, table) if is_single_file(spark, source) else "folder"
+    run = f"{_store_root(spark, data_dir)}/streams/{table}/{version}"
     return f"{run}/table", f"{run}/checkpoint"
 
 
 def daily_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the incident stream over everything landed so far, then read the daily table."""
+    """Run the incident stream over what landed since the last call, then read the daily table."""
     from transitlens.streaming.daily import read_daily_facts, start_daily_facts_stream
-    table, ckpt = _stream_dirs(spark, "daily_facts")
+    table, ckpt = _stream_dirs(spark, data_dir, "incident_log")
     q = start_daily_facts_stream(spark, f"{data_dir.rstrip('/')}/incident_log.parquet", table, ckpt)
     q.awaitTermination()
     return read_daily_facts(spark, table)
 
 
 def request_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the request stream over everything landed so far, then read the daily table."""
+    """Run the request stream over what landed since the last call, then read the daily table."""
     from transitlens.streaming.daily import read_request_counts, start_request_counts_stream
-    table, ckpt = _stream_dirs(spark, "request_counts")
+    table, ckpt = _stream_dirs(spark, data_dir, "request_log")
     q = start_request_counts_stream(spark, f"{data_dir.rstrip('/')}/request_log.parquet", table, ckpt)
     q.awaitTermination()
     return read_request_counts(spark, table)
@@ -572,11 +582,20 @@ def request_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- layered refresh and stored side results ---------------------------------------
 
-def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh bronze, silver and gold under the shared work folder; return gold joined facts."""
+def layered_refresh(spark: SparkSession, data_dir: str, incident_csv: str | None = None,
+                    weather_csv: str | None = None) -> DataFrame:
+    """Refresh bronze, silver and gold under the work folder; return gold joined facts.
+
+    The incident log and the daily weather come from ``data_dir`` or, where a path is given, from
+    the exported CSV files.
+    """
     from transitlens.plans.refresh import run_layers
+    from transitlens.sources.incident_csv import read_incident_csv
+    from transitlens.sources.weather_csv import read_weather_csv
     a = _a(spark, data_dir)
-    joined, _ = run_layers(spark, a.raw_incidents, a.raw_weather, f"{_store_root(spark, data_dir)}/layers")
+    incidents = read_incident_csv(spark, incident_csv) if incident_csv else a.raw_incidents
+    weather = read_weather_csv(spark, weather_csv) if weather_csv else a.raw_weather
+    joined, _ = run_layers(spark, incidents, weather, f"{_store_root(spark, data_dir)}/layers")
     return joined
 
 

@@ -23,3 +23,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="transitlens-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
+
+
+def lasting_work_dir(spark: SparkSession) -> str:
+    """The folder for results that later sessions use again.
+
+    Spark gives every session its own folder below ``spark.checkpoint.dir``; this is the named folder itself.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_work_dir(spark)).rstrip("/")

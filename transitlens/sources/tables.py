@@ -9,3 +9,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether the Parquet table at ``path`` is one file rather than a folder of files."""
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split(":")[-1])

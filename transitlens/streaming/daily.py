@@ -18,31 +18,57 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
 from transitlens.operators.cleaning import clean_incidents
 from transitlens.sources.requests import count_requests, request_dates
+from transitlens.sources.tables import is_single_file
 
 BATCH_COLUMN = "batch_id"
+#: Batches between two that hold every key.
+FULL_EVERY = 50
 
 
-def upsert_into(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink writing a batch's changed rows as partition ``batch_id=<id>``."""
+def _latest(log: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Per key, the values of its latest batch."""
+    latest = log.groupBy(key).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
+    return latest.select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _log_since_full(spark: SparkSession, table_dir: str, schema: StructType, last: int) -> DataFrame:
+    """The update log from the newest complete batch up to batch ``last``."""
+    log = spark.read.schema(schema).option("basePath", table_dir).parquet(table_dir)
+    return log.where(F.col(BATCH_COLUMN).between(last - last % FULL_EVERY, last))
+
+
+def upsert_into(table_dir: str, key: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink writing a batch's changed rows as partition ``batch_id=<id>``.
+
+    Every ``FULL_EVERY``-th batch writes the unchanged keys too, so readers skip all files before it.
+    """
+    table_dir = table_dir.rstrip("/")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        rows = batch
+        if batch_id and batch_id % FULL_EVERY == 0:
+            schema = StructType([*batch.schema.fields, StructField(BATCH_COLUMN, LongType())])
+            before = _log_since_full(batch.sparkSession, table_dir, schema, batch_id - 1)
+            rows = _latest(before.unionByName(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))),
+                           key, [c for c in batch.columns if c != key])
+        rows.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
     return write
 
 
 def read_upserted(spark: SparkSession, table_dir: str, key: str, values: list[str]) -> DataFrame:
     """Current table: per key, the values written by the latest batch."""
     log = spark.read.parquet(table_dir)
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
-    return latest.select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    last = log.agg(F.max(BATCH_COLUMN)).first()[0] or 0
+    return _latest(_log_since_full(spark, table_dir, log.schema, last), key, values)
 
 
 def _start(agg: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (agg.writeStream.outputMode("update").foreachBatch(upsert_into(table_dir))
+    writer = (agg.writeStream.outputMode("update").foreachBatch(upsert_into(table_dir, "date"))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -57,9 +83,7 @@ def _source(spark: SparkSession, path: str, schema: StructType, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split(":")[-1])
-    if single:
+    if is_single_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
