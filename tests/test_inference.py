@@ -3,6 +3,7 @@ import pytest
 
 from transitlens.config import AnalysisConfig
 from transitlens.operators.inference import lift_test
+from transitlens.plans import jobs
 
 
 def _sample(spark, flag_values, base_values, group=None):
@@ -61,3 +62,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     many = sorted(tuple(r) for r in lift_test(s.repartition(7), by=["g"], config=cfg).collect())
     assert one == many
     assert one[0][0] == "a" and one[1][0] == "b"
+
+
+def test_a_comparison_has_the_same_result_wherever_it_is_shown(spark, small_dir):
+    with jobs.shared_analysis(spark, small_dir, AnalysisConfig(n_bootstrap=60, n_permutations=60)):
+        table = {r.comparison_id: tuple(r)[2:] for r in jobs.significance_table(spark, small_dir).collect()}
+        assert len(table) == 15
+        assert tuple(jobs.lift_test(spark, small_dir).first()) == table["h3_snow_network"]
+        lines = jobs.snow_lift_by_line(spark, small_dir).collect()
+        assert lines and all(tuple(r)[2:] == table["snow_" + r.line_name.lower()] for r in lines)

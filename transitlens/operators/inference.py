@@ -46,7 +46,7 @@ def _block_rows(pdf: pd.DataFrame, seed: int) -> pd.DataFrame:
         flag = np.asarray(row.flag_values, dtype=np.float64)
         base = np.asarray(row.base_values, dtype=np.float64)
         rng = np.random.default_rng(
-            [seed, int(row.kind), int(row.block), zlib.crc32(row.gkey.encode("utf-8"))])
+            [seed, int(row.kind), int(row.block), zlib.crc32(row.seed_text.encode("utf-8"))])
         reps = int(row.reps)
         if row.kind == _BOOT:
             fm = flag[rng.integers(0, flag.size, size=(reps, flag.size))].mean(axis=1)
@@ -107,13 +107,15 @@ def lift_test(
     n_bootstrap: int | None = None,
     n_permutations: int | None = None,
     block_size: int = 250,
+    seed_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Lift, arm means and sizes, bootstrap interval and permutation p-value per group.
 
     ``sample`` has one row per observation with a numeric ``value`` and a boolean
     ``flag`` (NULL is baseline). Non-finite values are dropped. Interval and p are
     NULL when an arm has fewer than ``config.min_arm_size`` values or the lift is
-    undefined.
+    undefined. Groups draw by their values of ``seed_by`` (of ``by``, which includes them, by
+    default), so a comparison that several results show has the same interval in all.
     """
     n_boot = config.n_bootstrap if n_bootstrap is None else n_bootstrap
     n_perm = config.n_permutations if n_permutations is None else n_permutations
@@ -128,8 +130,11 @@ def lift_test(
         F.array_sort(F.collect_list(F.when(f, v))).alias("flag_values"),
         F.array_sort(F.collect_list(F.when(~f, v))).alias("base_values"),
     ).withColumn("lift", F.try_divide(F.col("flag_mean"), F.col("baseline_mean")))
-    gkey = F.to_json(F.struct(*[F.col(c) for c in by])) if by else F.lit("all")
-    stats = _stored(stats.withColumn("gkey", gkey))
+
+    def as_text(columns: Sequence[str]):
+        return F.to_json(F.struct(*columns)) if columns else F.lit("all")
+
+    stats = _stored(stats.withColumns({"gkey": as_text(by), "seed_text": as_text(by if seed_by is None else seed_by)}))
     eligible = stats.where(
         (F.col("n_flag") >= config.min_arm_size) & (F.col("n_baseline") >= config.min_arm_size)
         & F.col("lift").isNotNull())
@@ -137,7 +142,7 @@ def lift_test(
     def blocks(kind: int, reps: int):
         nb = max(1, -(-reps // block_size))
         b = F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("block")
-        return eligible.select("gkey", "flag_values", "base_values", F.lit(kind).alias("kind"), b
+        return eligible.select("gkey", "seed_text", "flag_values", "base_values", F.lit(kind).alias("kind"), b
                                ).withColumn(
             "reps", F.least(F.lit(block_size), F.lit(reps) - F.col("block") * block_size))
 

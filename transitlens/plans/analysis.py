@@ -86,7 +86,9 @@ class Analysis:
     # gold
     @cached_property
     def daily(self) -> DataFrame:
-        return facts.daily_facts(self.incidents)
+        if not self.materialize:
+            return facts.daily_facts(self.incidents)
+        return self.day_context.select(*DAILY_COLUMNS)
 
     @cached_property
     def line_daily(self) -> DataFrame:
@@ -117,7 +119,8 @@ class Analysis:
     @cached_property
     def calendar(self) -> DataFrame:
         """The dense daily calendar over the incident date range."""
-        return self._calendar_over(self.incidents.select("date"))
+        dated = self.day_context if self.materialize else self.incidents
+        return self._calendar_over(dated.select("date"))
 
     # the day context
     @cached_property
@@ -129,7 +132,7 @@ class Analysis:
         the trim all come after the kept ones, so for kept rows these are the
         previous rows of the trimmed series.
         """
-        daily = self.daily
+        daily = facts.daily_facts(self.incidents)
         wx = self.weather.select("date", *FLAG_COLUMNS, *MEASURES)
         ctx = (self.with_calendar(daily).join(F.broadcast(wx), "date", "left")
                .withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in FLAG_COLUMNS}))

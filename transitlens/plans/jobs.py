@@ -327,18 +327,20 @@ def _strongest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lift_test(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _a(spark, data_dir)
-    return _lift_test(sig.network_snow_sample(a), config=a.config).select(*TEST_COLUMNS)
+    return _lift_test(sig.network_snow_sample(a), by=["comparison_id"], config=a.config).select(*TEST_COLUMNS)
 
 
 def snow_lift_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _a(spark, data_dir)
-    return _lift_test(sig.line_snow_sample(a), by=["line_name"], config=a.config).select(
+    return _lift_test(sig.line_snow_sample(a), by=["comparison_id", "line_name"], seed_by=["comparison_id"],
+                      config=a.config).select(
         "line_name", F.lit("snow").alias("context"), *TEST_COLUMNS)
 
 
 def game_lift_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _a(spark, data_dir)
-    return _lift_test(sig.line_game_sample(a), by=["line_name"], config=a.config).select(
+    return _lift_test(sig.line_game_sample(a), by=["comparison_id", "line_name"], seed_by=["comparison_id"],
+                      config=a.config).select(
         "line_name", F.lit("home_game").alias("context"), *TEST_COLUMNS)
 
 

@@ -73,7 +73,8 @@ def headline_sample(a: Analysis) -> DataFrame:
 
 
 def significance_table(a: Analysis) -> DataFrame:
-    return lift_test(headline_sample(a), by=["comparison_id", "label"], config=a.config).select(
+    return lift_test(headline_sample(a), by=["comparison_id", "label"], seed_by=["comparison_id"],
+                     config=a.config).select(
         "comparison_id", "label", *TEST_COLUMNS)
 
 
