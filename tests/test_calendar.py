@@ -42,3 +42,24 @@ def test_calendar_dimension(spark):
     assert (fri.is_weekend, fri.event_name, fri.holiday_name, fri.opponent) == (False, "", "", "")
     assert cal[dt.date(2019, 6, 29)].activity_index == 4  # Saturday with an event
     assert all(v is not None for r in cal.values() for v in r)
+
+
+def test_fixed_day_calendar_differs_only_in_holidays(spark, small_dir):
+    from transitlens.plans import jobs
+    got = {r.date: r for r in jobs.fixed_day_calendar(spark, small_dir).collect()}
+    other = {r.date: r for r in jobs.calendar_dimension(spark, small_dir).collect()}
+    assert got.keys() == other.keys()
+    names = {f"{d:%m-%d}": r.holiday_name for d, r in got.items() if r.is_holiday}
+    assert len(names) == 6 and names["06-24"] == "Saint-Jean-Baptiste Day" and names["12-26"] == "Boxing Day"
+    for d, r in got.items():
+        assert (r.event_name, r.is_home_game, r.is_weekend) == (other[d].event_name, other[d].is_home_game, other[d].is_weekend)
+        assert r.activity_index == r.is_weekend + 2 * r.is_holiday + 3 * r.is_major_event and (r.holiday_name != "") == r.is_holiday
+
+
+def test_reliability_of_chosen_years_keeps_the_scores(spark, small_dir):
+    from transitlens.plans import jobs
+    every = {r.date: r.reliability_score for r in jobs.reliability_daily(spark, small_dir).collect()}
+    last = sorted({d.year for d in every})[-3:]
+    latest = {r.date: r.reliability_score for r in jobs.reliability_chosen_years(spark, small_dir).collect()}
+    assert latest == {d: s for d, s in every.items() if d.year in last}
+    assert jobs.reliability_chosen_years(spark, small_dir, []).count() == 0

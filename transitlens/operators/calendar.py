@@ -16,6 +16,16 @@ CALENDAR_COLUMNS = (
     "activity_index", "is_home_game", "opponent", "game_type",
 )
 
+#: Holidays by month and day, used where no holiday table is given.
+FIXED_HOLIDAYS = {
+    "01-01": "New Year's Day",
+    "06-24": "Saint-Jean-Baptiste Day",
+    "07-01": "Canada Day",
+    "09-01": "Labour Day (approx)",
+    "12-25": "Christmas Day",
+    "12-26": "Boxing Day",
+}
+
 
 def event_days(windows: DataFrame) -> DataFrame:
     """Distinct (date, event_name) of inclusive windows; a reversed window gives nothing."""
@@ -55,6 +65,14 @@ def calendar_dimension(
     return with_calendar(date_spine(incidents, start), holidays, windows, games)
 
 
+def fixed_day_holidays(days: DataFrame) -> DataFrame:
+    """(date, holiday_name) of the dates that are a fixed-day holiday in every year."""
+    name = F.lit(None).cast("string")
+    for day, holiday in FIXED_HOLIDAYS.items():
+        name = F.when(F.date_format("date", "MM-dd") == day, holiday).otherwise(name)
+    return days.select("date", name.alias("holiday_name")).where(F.col("holiday_name").isNotNull())
+
+
 def with_calendar(dated: DataFrame, holidays: DataFrame, windows: DataFrame, games: DataFrame) -> DataFrame:
     """Every row of ``dated`` with the calendar columns of its date (no NULL flag or name).
 

@@ -154,6 +154,14 @@ def daily_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return _a(spark, data_dir).daily_calendar
 
 
+def fixed_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily calendar with fixed-day holidays, for folders without a holiday table."""
+    from transitlens.operators.calendar import date_spine, fixed_day_holidays, with_calendar
+    a = _a(spark, data_dir, reused=True)
+    days = date_spine(a.daily.select("date"), a.config.start_date)
+    return with_calendar(days, fixed_day_holidays(days), a.table("event_windows"), a.home_games)
+
+
 def calendar_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _a(spark, data_dir).calendar_lookup
 
@@ -450,6 +458,18 @@ def reliability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.reliability_daily(_a(spark, data_dir).trimmed)
 
 
+def reliability_chosen_years(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
+    """Daily reliability scores of chosen years, by default the latest three with incidents.
+
+    The baselines still rest on all years, so the choice never changes a score.
+    """
+    a = _a(spark, data_dir, reused=True)
+    if years is None:
+        present = a.daily.select(F.year("date").alias("year")).distinct()
+        years = [r["year"] for r in present.orderBy(F.desc("year")).limit(3).collect()]
+    return reliability.reliability_daily(a.trimmed).where(F.year("date").isin(years)).select("date", "reliability_score")
+
+
 def line_reliability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily reliability of each single line against its own monthly medians."""
     a = _a(spark, data_dir)
