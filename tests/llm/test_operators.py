@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from transitlens.llm import mixing, packing, quality_rules, subword_embeddings, text_scoring, vector_dedup, warc
+from transitlens.llm import minhash_dedup, mixing, packing, quality_rules, subword_embeddings, text_scoring, vector_dedup, warc
 from transitlens.llm.components import component_ids
 from transitlens.llm.language_id import fit_languages, predicted_languages
 from transitlens.llm.minhash_dedup import near_duplicates
@@ -26,6 +26,9 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, extra string"
 
 
+WIDE = [a + b for a in "bcdfghjklmnpqrstvwxz" for b in "aeiou"]
+
+
 def made_up_text(rng, n, words="ab cd ef gh ij kl mn op qr st uv wx".split()):
     return " ".join("".join(rng.choice(words, 2)) for _ in range(n))
 
@@ -89,6 +92,19 @@ def test_near_duplicates(docs, texts, spark):
     assert near_duplicates(empty(spark)).count() == 0
 
 
+def test_near_copies_within_a_template(spark, monkeypatch):
+    """Invented pages of one template: two of them share 0.73 of their shingles, and planted pairs 0.81."""
+    rng = np.random.default_rng(5)
+    monkeypatch.setattr(minhash_dedup, "TILE", 25)
+    template, pages = made_up_text(rng, 342, WIDE), {}
+    for i in range(0, 120, 2):
+        shared = made_up_text(rng, 20, WIDE)
+        for k in (i, i + 1):
+            pages[k] = f"{template} {shared if i % 8 == 0 else made_up_text(rng, 20, WIDE)} {made_up_text(rng, 38, WIDE)}"
+    rows = near_duplicates(spark.createDataFrame(list(pages.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {k: k - k % 2 if k % 8 < 2 else k for k in pages}
+
+
 @pytest.mark.parametrize("length", [4, 13, 30])
 def test_repeated_passages(docs, texts, spark, length):
     first = {}

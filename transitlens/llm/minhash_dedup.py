@@ -4,6 +4,9 @@ Each document gets two collections of short minhash groups. A table key joins on
 first with one of the second, so ``groups * groups`` tables need only ``2 * groups`` groups of
 minhashes. Documents that meet in a table are compared on their full shingle sets, and links
 that hold are followed to connected components.
+
+A first pass compares each document with the leading ones of its keys, which joins large groups of
+copies at little cost. A second pass compares all pairs that share a key and are still apart.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from transitlens.llm import packed
 from transitlens.llm.components import component_ids
+from transitlens.llm.subword_ids import gather
 from transitlens.llm.text_blocks import U64, Words, blocks, mix, per_text
 from transitlens.llm.work_tables import written
 
@@ -24,6 +28,11 @@ from transitlens.llm.work_tables import written
 #: all 100 tables once in about 2,000 pairs, at 0.8 once in 40,000.
 GROUPS, GROUP_HASHES = 10, 2
 
+#: Documents of one key that are compared in one go; more are dealt over several tasks.
+TILE = 1000
+#: Rows of several small keys that one call compares.
+CALL_ROWS = 4000
+
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, groups binary"
 
 
@@ -52,7 +61,7 @@ def profiles(docs: DataFrame, words: int, groups: int, group_hashes: int) -> Dat
 
 
 def few_pairs(key: np.ndarray, tie: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Pairs to compare among documents with equal keys, at most one for each record.
+    """Pairs to compare first among documents with equal keys, at most one for each record.
 
     Records that also agree in ``tie`` are paired with the smallest document among them; these
     smallest ones are paired with the smallest document of the key. So a key that very many
@@ -120,6 +129,97 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return left.join(texts, F.col("b") == F.col("id")).select("a", "b", "text", "other").mapInArrow(run, "a long, b long")
 
 
+def open_pairs(table: pa.Table, groups: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (a, b) of all pairs to compare within each job; those with equal ``a`` follow each other.
+
+    They share a table key, lie in different components and are near enough in size to be linked.
+    A pair belongs to the job of the first minhash group that it shares, so it is compared once.
+    """
+    job, key, side, component, n = (table.column(c).to_numpy() for c in ("job", "key", "side", "component", "n_shingles"))
+    own = packed.unpack(table, groups=np.uint32)[0].reshape(-1, 2 * groups)
+    order = np.argsort(job, kind="stable")
+    later = np.searchsorted(job[order], job[order], "right") - np.arange(len(order)) - 1
+    before = np.r_[0, np.cumsum(later)]
+    found, first = [], 0
+    while first < len(order):
+        last = max(first + 1, int(np.searchsorted(before, before[first] + 500_000, "right")) - 1)
+        a = np.repeat(np.arange(first, last), later[first:last])
+        b = a + 1 + np.arange(len(a)) - (before[a] - before[first])
+        a, b = order[a], order[b]
+        some = (component[a] != component[b]) & ((side[a] != side[b]) | (side[a] < 0))
+        some &= 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
+        a, b = a[some], b[some]
+        same = own[a] == own[b]
+        some = same[:, :groups].any(1) & same[:, groups:].any(1) & (same[:, :groups].argmax(1) == key[a] >> 32)
+        found.append((a[some], b[some]))
+        first = last
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def common_shingles(texts: pa.ChunkedArray, words: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of texts the number of shingles in both, and in either."""
+    sizes, shingles = [], []
+    for block in blocks(pa.table({"text": texts}).to_batches()):
+        doc, h = Words(block.column("text"), lower=True).shingle_sets(words)
+        sizes.append(np.bincount(doc, minlength=block.num_rows))
+        shingles.append(h)
+    n = np.concatenate(sizes)
+    names, shingle = np.unique(np.concatenate(shingles), return_inverse=True)
+    start, marked, both = np.cumsum(n) - n, np.zeros(len(names), np.int32), np.zeros(len(a), np.int64)
+    begins = np.flatnonzero(np.r_[True, a[1:] != a[:-1]])
+    for first, last in zip(begins.tolist(), [*begins[1:].tolist(), len(a)]):
+        own, others = shingle[start[a[first]]:start[a[first]] + n[a[first]]], b[first:last]
+        marked[own] = 1
+        both[first:last] = per_text(np.add, marked[gather(shingle, start[others], n[others])], n[others], 0)
+        marked[own] = 0
+    return both, n[a] + n[b] - both
+
+
+def missing_links(reps: DataFrame, docs: DataFrame, words: int, percent: int, groups: int) -> DataFrame:
+    """(a, b): components of ``reps`` (doc_id, n_shingles, groups, component) that a pair of documents links.
+
+    Every pair that shares a table key and lies in two components is compared. Of each key the
+    largest component is set apart, since its own pairs need no comparison; the rest meets all.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = packed.unpack(batch, groups=np.uint32)[0].reshape(-1, 2 * groups)[:, :groups].astype(np.int64)
+            rows = batch.take(pa.array(np.repeat(np.arange(batch.num_rows), groups)))
+            yield rows.append_column("key", pa.array((own | np.arange(groups) << 32).reshape(-1)))
+
+    def in_open_pairs(table: pa.Table) -> pa.Table:
+        return table.take(pa.array(np.unique(np.concatenate(open_pairs(table, groups, percent)))))
+
+    def links(table: pa.Table) -> pa.Table:
+        a, b = open_pairs(table, groups, percent)
+        if len(a):
+            both, either = common_shingles(table.column("text"), words, a, b)
+            a, b = (x[100 * both >= percent * either] for x in (a, b))
+        component = table.column("component").to_numpy()
+        pairs = np.unique(np.stack([component[a], component[b]], 1), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    row = "doc_id long, n_shingles long, groups binary, component long, key long"
+    keyed = reps.select("doc_id", "n_shingles", "groups", "component").mapInArrow(spread, row)
+    mixed = (keyed.groupBy("key", "component").count().groupBy("key")
+             .agg(F.sum("count").alias("total"), F.max(F.struct("count", "component")).alias("most"))
+             .where("total > most.count")
+             .select("key", F.col("most.component").alias("largest"), (F.col("total") <= TILE).alias("small"),
+                     F.ceil((F.col("total") - F.col("most.count")) / TILE).alias("rest"),
+                     F.ceil(F.col("most.count") / TILE).alias("most")))
+    apart = F.col("component") == F.col("largest")
+    tile = F.when(F.col("small"), 0).when(apart, F.col("rest") + F.pmod(F.xxhash64("doc_id"), "most")).otherwise(F.pmod(F.xxhash64("doc_id"), "rest"))
+    met = F.when(F.col("small"), 1).when(apart, F.col("rest")).otherwise(F.col("rest") + F.col("most"))
+    jobs = written(keyed.join(mixed, "key").withColumn("tile", tile).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
+                   .select(*keyed.columns, F.when(F.col("tile") == F.col("other"), -1).otherwise(F.col("tile")).cast("long").alias("side"),
+                           F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other")).alias("job")), "shared-keys")
+    calls = F.pmod("job", F.lit(-(-jobs.count() // CALL_ROWS) or 1))
+    asked = written(jobs.groupBy(calls).applyInArrow(in_open_pairs, row + ", side long, job long"), "open-pairs")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    return asked.join(texts, "doc_id").groupBy(calls).applyInArrow(links, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, groups: int = GROUPS,
                     group_hashes: int = GROUP_HASHES) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
@@ -136,8 +236,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, groups:
                    .agg(F.min(F.struct("doc_id", "groups")).alias("rep")).select(*same_set, "rep.*"), "shingle-sets")
     pairs = candidate_pairs(reps.select("doc_id", "groups"), groups)
     linked = component_ids(confirmed(pairs, docs, words, percent))
-    classes = (reps.join(linked, F.col("doc_id") == F.col("node"), "left")
-               .select(*same_set, F.coalesce("component", "doc_id").alias("component_id")))
+    joined = written(reps.join(linked, F.col("doc_id") == F.col("node"), "left")
+                     .select(*reps.columns, F.coalesce("component", "doc_id").alias("component")), "first-components")
+    merged = component_ids(missing_links(joined, docs, words, percent, groups)).withColumnRenamed("component", "lowest")
+    classes = (joined.join(merged, F.col("component") == F.col("node"), "left")
+               .select(*same_set, F.coalesce("lowest", "component").alias("component_id")))
     return (every.drop("groups").join(classes, same_set, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
                     .alias("component_id"))
