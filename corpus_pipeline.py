@@ -50,8 +50,14 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens, placed in as few sequences as possible."""
-    return packed_sequences(written(token_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS), "token-pieces"), SEQUENCE_TOKENS)
+    """The documents' tokens, placed in as few sequences as possible.
+
+    Only lengths are needed to place the pieces, so the ids join them afterwards.
+    """
+    pieces = written(token_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS, with_ids=True)
+                     .withColumn("row_id", F.monotonically_increasing_id()), "token-pieces")
+    placed = packed_sequences(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return placed.join(pieces.select("row_id", "ids"), "row_id").drop("row_id")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from transitlens.llm import minhash_dedup, mixing, packing, quality_rules, subword_embeddings, text_scoring, vector_dedup, warc
 from transitlens.llm.components import component_ids
 from transitlens.llm.language_id import fit_languages, predicted_languages
@@ -189,6 +190,12 @@ def test_packing_round_trip(docs, texts, spark):
     assert packing.packed_sequences(packing.token_pieces(empty(spark), tokenizer_path(), 256), 256).count() == 0
 
 
+def test_pipeline_returns_the_tokens(docs, spark):
+    rows = corpus_pipeline.packed_tokens(spark, docs, "").collect()
+    assert len(rows) >= docs.count()
+    assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
+
+
 def test_lower_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(6)
     for _ in range(200):
