@@ -273,3 +273,16 @@ def test_text_scores(spark, docs, texts):
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert r.base_score == pytest.approx(base) and r.score < 0
+
+
+def test_token_surroundings_cover_all_texts(spark):
+    """Every learned text counts, whatever the size of the training sample."""
+    rng = np.random.default_rng(8)
+    texts = [rng.integers(0, 50, rng.integers(1, 90)).astype(np.uint16) for _ in range(60)]
+    rows = spark.createDataFrame([(i, True, bytearray(t.tobytes())) for i, t in enumerate(texts)], "text_key long, learned boolean, ids binary")
+    near, counts = text_scoring.token_surroundings(rows, 200)
+    assert counts.tolist() == np.bincount(np.concatenate(texts), minlength=200).tolist()
+    pairs = Counter(x for t in texts for gap in (1, 2, 3, 5, 8) for a, b in zip(t.tolist(), t.tolist()[gap:]) for x in (a, b))
+    assert near.sum(1).tolist() == [pairs[i] for i in range(200)]
+    model = text_scoring.fit_attention(rows, 200, sample_texts=0)
+    assert (np.abs(model.p["x"][:50]).sum(1) > 0).all()

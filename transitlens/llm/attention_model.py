@@ -14,6 +14,8 @@ import numpy as np
 #: Tokens that a window scores, and at least as many before them that it can look at.
 SCORED, CONTEXT = 32, 16
 FAR = np.float32(-1e9)
+#: Groups of tokens by which a token's neighbours are counted.
+GROUPS = 32
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -38,6 +40,17 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(exists, begin[:, None] + place, 0), exists, exists[:, CONTEXT:]
 
 
+def neighbours(ids: np.ndarray, lengths: np.ndarray, vocabulary: int) -> np.ndarray:
+    """How often tokens of each of GROUPS random groups stand near each token, over texts one after another."""
+    group = np.random.default_rng(3).integers(0, GROUPS, vocabulary)
+    text, row, own = np.repeat(np.arange(len(lengths)), lengths), ids.astype(np.int64) * GROUPS, group[ids]
+    near = np.zeros(vocabulary * GROUPS, np.int64)
+    for gap in (1, 2, 3, 5, 8):
+        same = text[gap:] == text[:-gap]
+        near += np.bincount(np.r_[(row[gap:] + own[:-gap])[same], (row[:-gap] + own[gap:])[same]], minlength=len(near))
+    return near.reshape(vocabulary, GROUPS)
+
+
 @dataclass
 class AttentionModel:
     """Settings and, once fitted, the learned tables; ``width`` is the length of a token's vector."""
@@ -53,17 +66,12 @@ class AttentionModel:
     within: np.ndarray = field(default=None, repr=False)
     p: dict = field(default_factory=dict, repr=False)
 
-    def group_tokens(self, samples: np.ndarray, counts: np.ndarray) -> None:
-        """Set classes from the sample's neighbourhoods, and shares within them from all ``counts``."""
-        rng = np.random.default_rng(self.seed)
-        size = len(counts)
-        code = rng.normal(size=(size, 32)).astype(np.float32)
-        around = np.zeros((size, 32), np.float32)
-        for gap in (1, 2, 3, 5, 8):
-            np.add.at(around, samples[:, gap:].ravel(), code[samples[:, :-gap].ravel()])
-            np.add.at(around, samples[:, :-gap].ravel(), code[samples[:, gap:].ravel()])
-        around -= around.sum(0) / max(around[:, 0].size, 1)
-        around /= np.linalg.norm(around, axis=1, keepdims=True) + 1e-6
+    def group_tokens(self, near: np.ndarray, counts: np.ndarray) -> None:
+        """Set classes and vectors from ``near`` (see ``neighbours``), and shares within classes from ``counts``."""
+        usual = near.sum(0) / max(near.sum(), 1)
+        around = (near / np.maximum(near.sum(1, keepdims=True), 1) - usual) / np.sqrt(usual + 1e-9)
+        around[near.sum(1) == 0] = 0
+        around = (around / (np.linalg.norm(around, axis=1, keepdims=True) + 1e-6)).astype(np.float32)
         often = np.argsort(-counts, kind="stable")[:4096]
         centres = around[often[self.single:self.classes]].copy()
         for _ in range(12):
@@ -74,7 +82,7 @@ class AttentionModel:
                     centres[c] = mean / (np.linalg.norm(mean) + 1e-6)
         self.token_class = self.single + (around @ centres.T).argmax(1).astype(np.int32)
         self.token_class[often[:self.single]] = np.arange(self.single)
-        smoothed = counts + 0.5
+        smoothed, rng = counts + 0.5, np.random.default_rng(self.seed)
         self.within = np.log(smoothed / np.bincount(self.token_class, smoothed, self.classes)[self.token_class]).astype(np.float32)
         basis = np.linalg.svd(around[often], full_matrices=False)[2][:self.width].T
         self.p = {"x": (around @ basis).astype(np.float32)} | {
@@ -105,9 +113,9 @@ class AttentionModel:
         out += p["bias"]
         return out, x, q, k, v, attention, seen, gap
 
-    def fit(self, samples: np.ndarray, counts: np.ndarray) -> AttentionModel:
-        """Learn from rows of SCORED + CONTEXT + 1 ids and from the corpus ``counts`` of all ids."""
-        self.group_tokens(samples, counts)
+    def fit(self, samples: np.ndarray, near: np.ndarray, counts: np.ndarray) -> AttentionModel:
+        """Take classes and first vectors from the whole corpus (``near``, ``counts``); train on rows of SCORED + CONTEXT + 1 ids."""
+        self.group_tokens(near, counts)
         rng, p = np.random.default_rng(self.seed), self.p
         mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
         for step in range(1, self.steps + 1 if len(samples) else 1):
