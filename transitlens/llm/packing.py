@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm.subword_ids import gather, subword_ids
-from transitlens.llm.text_blocks import blocks
+from transitlens.llm.text_blocks import SMALL_BLOCK_BYTES, blocks
 from transitlens.llm.work_tables import written
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = subword_ids(tokenizer_path)
-        for block in blocks(batches):
+        for block in blocks(batches, size=SMALL_BLOCK_BYTES):
             ids, per_word, words = encoder.encode(block.column("text"))
             before = np.r_[0, np.cumsum(per_word)][words.first]
             total = np.diff(before) + 1

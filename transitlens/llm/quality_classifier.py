@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm.subword_embeddings import SubwordClassifier
-from transitlens.llm.text_blocks import blocks
+from transitlens.llm.text_blocks import SMALL_BLOCK_BYTES, blocks
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, model: SubwordClassifier = SubwordClassifier()) -> SubwordClassifier:
-    """Learn from texts whose ``labels.quality`` is 0 or 1; rows without text or label teach nothing."""
+    """Learn from texts whose ``labels.quality`` is 0 or 1; rows without text or label teach nothing.
+
+    The sample is drawn from the labels, so only its rows, a bounded number, meet the texts.
+    """
     good = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
-    return model.fit(docs.select("doc_id", "text").join(good, "doc_id"))
+    drawn = F.broadcast(model.sample(good))
+    return model.learn(docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id"))
 
 
 def quality_scores(docs: DataFrame, model: SubwordClassifier, least: float = 0.3) -> DataFrame:
@@ -29,7 +33,7 @@ def quality_scores(docs: DataFrame, model: SubwordClassifier, least: float = 0.3
     good = model.classes.index("1") if "1" in model.classes else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, size=SMALL_BLOCK_BYTES):
             score = model.probabilities(block.column("text"))[:, good] if good is not None else np.zeros(block.num_rows)
             some = pc.greater(pc.binary_length(block.column("text").fill_null("")), 0)
             score = np.where(some.to_numpy(zero_copy_only=False), score, 0.0)

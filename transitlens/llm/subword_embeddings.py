@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.llm.text_blocks import IS_SPACE, LOWER, U64, Words, blocks, mix
+from transitlens.llm.text_blocks import IS_SPACE, LOWER, SMALL_BLOCK_BYTES, U64, Words, blocks, mix
 
 SINGLE_SPACE = np.where(IS_SPACE, np.uint8(0x20), np.arange(256, dtype=np.uint8))
 
@@ -74,14 +74,16 @@ class SubwordClassifier:
                 total[:, c] += np.bincount(doc, self.table[c][ids], minlength=len(texts))
         return _softmax((total / np.maximum(count, 1)[:, None] + self.bias) / self.temperature)
 
-    def examples(self, labelled: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Labels and drawn n-grams of about ``sample_rows`` rows (doc_id, text, label) of each class."""
+    def sample(self, labelled: DataFrame) -> DataFrame:
+        """About ``sample_rows`` rows of each ``label``, drawn by ``doc_id``."""
         counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
         share = F.coalesce(*[F.when(F.col("label") == k, F.lit(self.sample_rows / n)) for k, n in counts.items()], F.lit(0.0))
-        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
+        return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
+    def examples(self, drawn: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Labels and some n-grams of sampled rows (doc_id, text, label)."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches):
+            for block in blocks(batches, size=SMALL_BLOCK_BYTES):
                 ids, doc = (np.concatenate(x) for x in zip(*self.gram_ids(block.column("text"))))
                 ids = ids[np.argsort(doc, kind="stable")]
                 at = np.r_[0, np.cumsum(np.bincount(doc, minlength=block.num_rows))]
@@ -91,17 +93,21 @@ class SubwordClassifier:
                     [block.column("doc_id"), block.column("label").cast(pa.string()),
                      pa.array([x.astype(np.int32).tobytes() for x in picks], pa.binary())], names=["doc_id", "label", "grams"])
 
-        rows = (labelled.where(drawn).select(F.col("doc_id").cast("long"), "text", "label")
+        rows = (drawn.select(F.col("doc_id").cast("long"), "text", "label")
                 .mapInArrow(run, "doc_id long, label string, grams binary").collect())
         rows = sorted((r for r in rows if r["grams"]), key=lambda r: (r["doc_id"], r["label"], bytes(r["grams"])))
         return np.array([r["label"] for r in rows], object), [np.frombuffer(r["grams"], np.int32) for r in rows]
 
-    def fit(self, labelled: DataFrame, seed: int = 5) -> SubwordClassifier:
-        """Learn from rows (doc_id, text, label); a fifth of the sample sets the temperature.
+    def fit(self, labelled: DataFrame) -> SubwordClassifier:
+        """Learn from a sample of the rows (doc_id, text, label)."""
+        return self.learn(self.sample(labelled.where("label is not null and text is not null")))
+
+    def learn(self, drawn: DataFrame, seed: int = 5) -> SubwordClassifier:
+        """Learn from all rows (doc_id, text, label) of a sample; a fifth of them sets the temperature.
 
         With no usable row the result predicts the one class "" with probability 1.
         """
-        labels, grams = self.examples(labelled.where("label is not null and text is not null"))
+        labels, grams = self.examples(drawn)
         classes, target = np.unique(labels.astype(str), return_inverse=True) if len(labels) else (np.array([""]), np.zeros(0, int))
         rng = np.random.default_rng(seed)
         vectors = rng.uniform(-1 / self.width, 1 / self.width, (1 << self.bits, self.width)).astype(np.float32)

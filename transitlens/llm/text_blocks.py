@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Texts are cut into groups of about this many bytes, which bounds the arrays of one step.
 BLOCK_BYTES = 2 << 20
+#: For steps that keep many numbers for every byte.
+SMALL_BLOCK_BYTES = BLOCK_BYTES // 4
 
 U64 = np.uint64
 IS_SPACE = np.zeros(256, bool)
