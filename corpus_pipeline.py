@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.llm.language_id import fit_languages, predicted_languages
@@ -22,9 +22,20 @@ from transitlens.llm.work_tables import written
 from transitlens.sources.tables import read_table
 
 
+def aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a struct of all other columns, which steps then leave alone whatever their names are."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def restored(docs: DataFrame, columns: list[str]) -> list[Column]:
+    """``columns`` of a table made by :func:`aside`."""
+    return [docs[c] if c in ("doc_id", "text") else docs["others"][c].alias(c) for c in columns]
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised; texts without a letter and doubtful ones go."""
-    return predicted_languages(docs, fit_languages(docs)).where("accepted").select(*docs.columns)
+    found = predicted_languages(aside(docs), fit_languages(docs)).where("accepted")
+    return found.select(*restored(found, docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +49,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with nothing left go."""
-    cut = without_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    cut = without_repeats(aside(docs)).where("n_removed = 0 or n_removed < n_words")
+    columns = dict(zip(docs.columns, restored(cut, docs.columns)))
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
