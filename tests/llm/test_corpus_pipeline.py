@@ -50,6 +50,16 @@ def test_every_stage(spark, folder):
     assert sum(len(r.ids) for r in packed) == sum(r.length for r in packed) and len(packed) == docs.count()
 
 
+def test_mixture_counts_rows_that_repeat(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").drop("copies")
+    docs = docs.unionAll(docs.where("doc_id < 30")).unionAll(docs.where("doc_id < 30").withColumn("doc_id", F.lit(None).cast("long")))
+    sizes = docs.select("doc_id", "source", corpus_pipeline.word_count("text").alias("size"))
+    plan = corpus_pipeline.mixed(sizes, share=1.5, weights=(3, 1, 2), most=2).groupBy("doc_id").agg(F.sum("copies")).where("sum(copies) > 0")
+    taken = corpus_pipeline.weighted_sources(spark, docs, folder)
+    assert taken.schema == docs.schema
+    assert {tuple(r) for r in taken.groupBy("doc_id").count().collect()} == {tuple(r) for r in plan.collect()}
+
+
 def test_empty_table(spark, folder, tmp_path):
     spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
