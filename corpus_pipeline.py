@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlens.llm.language_id import fit_languages, predicted_languages
@@ -57,9 +57,17 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mixture of sources takes it."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count("text").alias("size"))
-    return (mixed(rows, share=1.5, weights=(3, 1, 2), most=2).where("copies > 0")
+    """Each document as often as the mixture of sources takes it.
+
+    The mixture is drawn from ids, sources and sizes alone. Rows that are equal in these three share out its choice.
+    """
+    key = F.to_json(F.struct("doc_id", "source", word_count("text").alias("size")))
+    sizes = written(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
+    chosen = (mixed(sizes, share=1.5, weights=(3, 1, 2), most=2)
+              .groupBy(F.to_json(F.struct("doc_id", "source", "size")).alias("key")).agg(F.sort_array(F.collect_list("copies")).alias("copies")))
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row.text")))
+    return (rows.withColumn("place", place).join(chosen, "key").withColumn("copies", F.col("copies")[F.col("place") - 1]).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*"))
 
 
