@@ -20,7 +20,7 @@ from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
 from transitlens.operators import calendar as cal
 from transitlens.operators import facts
 from transitlens.operators import weather as weather_ops
-from transitlens.operators.cleaning import clean_incidents, clean_weather
+from transitlens.operators.cleaning import clean_incidents, clean_weather, timed_incidents
 from transitlens.operators.weather import FLAG_COLUMNS
 from transitlens.session import shared_work_dir
 from transitlens.sources.requests import request_daily_counts
@@ -79,6 +79,10 @@ class Analysis:
     def incidents(self) -> DataFrame:
         return clean_incidents(self.raw_incidents, self.config)
 
+    @cached_property
+    def timed_incidents(self) -> DataFrame:
+        return timed_incidents(self.raw_incidents, self.config)
+
     @cached_property
     def weather(self) -> DataFrame:
         return clean_weather(self.raw_weather, self.config)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
-from transitlens.operators import context, lifts, profiles, reliability, slices
+from transitlens.operators import context, effects, episodes, lifts, profiles, reliability, shifts, slices
 from transitlens.operators.facts import cause_breakdown as _cause_breakdown
-from transitlens.operators.facts import line_cause_daily_counts
+from transitlens.operators.facts import line_cause_daily_counts, trim_partial_month
 from transitlens.operators.inference import TEST_COLUMNS, lift_test as _lift_test
 from transitlens.operators.quality import quality_gate as _quality_gate
 from transitlens.operators.weather import FLAG_COLUMNS
@@ -26,7 +26,7 @@ from transitlens.plans.analysis import Analysis
 from transitlens.session import lasting_work_dir
 from transitlens.sources.schedule import game_type_counts as _game_type_counts
 from transitlens.sources.store import (export_csv, input_version, materialize_if_absent, new_version,
-                                       read_csv_table, write_layer)
+                                       read_csv_table, staged, write_layer)
 from transitlens.sources.tables import is_single_file
 from transitlens.sources.weather_json import flatten_weather_pages as _flatten_weather_pages
 
@@ -103,7 +103,6 @@ def line_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    from transitlens.operators.facts import trim_partial_month
     return trim_partial_month(_a(spark, data_dir).daily)
 
 
@@ -392,6 +391,43 @@ def significance_ranking(spark: SparkSession, data_dir: str, significant_only: b
     return sig.significance_ranking(significance_table(spark, data_dir), significant_only)
 
 
+# --- incidents in time, and conditions held equal -------------------------------------
+
+ADJUSTED_TERMS = ("snow_or_prev_flag", "heavy_rain_flag", "cold_snap_flag", "freeze_thaw_flag",
+                  "is_weekend", "is_holiday", "is_major_event", "is_home_game")
+
+
+def line_disrupted_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per line and day with at least one incident under way, overlaps counted once."""
+    return episodes.line_disrupted_time(_a(spark, data_dir).timed_incidents)
+
+
+def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken stretch of disruption per line and day, made of one or more incidents."""
+    return episodes.disruption_episodes(_a(spark, data_dir).timed_incidents)
+
+
+def knock_on_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an incident on one line is followed within the hour by one on another."""
+    a = _a(spark, data_dir)
+    return episodes.knock_on_incidents(a.timed_incidents, a.incidents.agg(F.max("date")), a.config)
+
+
+def line_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which the daily incident level of the network or a line shifted lastingly."""
+    from transitlens.operators.calendar import date_spine
+    a = _a(spark, data_dir)
+    line_days = staged(a.incidents.groupBy("date", "line_id").agg(F.count(F.lit(1)).alias("incident_count")))
+    days = date_spine(trim_partial_month(line_days.select("date").distinct()))
+    return shifts.level_shifts(shifts.series_by_day(line_days, days, a.config))
+
+
+def adjusted_condition_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of each weather and calendar condition with the others, season and trend held equal."""
+    days = _a(spark, data_dir, reused=True).day_context.where("in_trimmed")
+    return effects.adjusted_effects(staged(effects.day_cells(days, ADJUSTED_TERMS)), ADJUSTED_TERMS)
+
+
 # --- profiles ---------------------------------------------------------------------
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
