@@ -91,3 +91,34 @@ def day_cells(days: DataFrame, terms: Sequence[str], count: str = "incident_coun
     """The cells of a daily table: its days by year and month and by the terms that hold."""
     return (days.groupBy(F.date_format("date", "yyyy-MM").alias("group"), *terms)
             .agg(F.count(F.lit(1)).alias("days"), F.sum(count).alias("events")))
+
+
+def matched_effect(days: DataFrame, flag: str, within: int = 28, nearest: int = 3) -> DataFrame:
+    """Compare each day on which ``flag`` holds with the most similar days near it on which it does not.
+
+    ``days`` has date, incident_count, is_weekend, is_holiday, max_temp_c and the flag. Candidates lie at
+    most ``within`` days away and agree on weekend and holiday; of these the ``nearest`` closest in
+    temperature count (ties: fewer days away, then the earlier one), so season and weekday are held equal.
+    One row: ``flag_days``, ``matched_days`` (those with a candidate), ``mean_incidents`` on them,
+    ``expected_incidents`` from their matches, the mean ``difference`` with its 95% interval, and ``ratio``.
+    Days without a temperature match none.
+    """
+    facts = F.struct("date", "incident_count", "max_temp_c", "is_weekend", "is_holiday")
+    chosen = days.where(flag).select(facts.alias("day"))
+    around = chosen.withColumn("date", F.explode(F.sequence(F.date_sub("day.date", within), F.date_add("day.date", within))))
+    others = days.where(~F.col(flag)).select("date", facts.alias("other"))
+    away = F.struct(F.abs(F.col("day.max_temp_c") - F.col("other.max_temp_c")).alias("degrees"),
+                    F.abs(F.datediff("day.date", "other.date")).alias("days"), F.col("other.date").alias("date"),
+                    F.col("other.incident_count").alias("incident_count"))
+    alike = ((F.col("day.is_weekend") == F.col("other.is_weekend")) & (F.col("day.is_holiday") == F.col("other.is_holiday"))
+             & F.col("day.max_temp_c").isNotNull() & F.col("other.max_temp_c").isNotNull())
+    matches = (around.join(others, "date").where(alike).groupBy("day").agg(F.sort_array(F.collect_list(away)).alias("found"))
+               .select(F.col("day.incident_count").alias("seen"), F.slice("found", 1, nearest).alias("found"))
+               .withColumn("expected", F.aggregate("found", F.lit(0.0), lambda total, x: total + x.incident_count) / F.size("found"))
+               .withColumn("more", F.col("seen") - F.col("expected")))
+    margin = 1.96 * F.stddev_samp("more") / F.sqrt(F.count("more"))
+    summary = matches.agg(
+        F.count(F.lit(1)).alias("matched_days"), F.avg("seen").alias("mean_incidents"), F.avg("expected").alias("expected_incidents"),
+        F.avg("more").alias("difference"), (F.avg("more") - margin).alias("ci_low"), (F.avg("more") + margin).alias("ci_high"),
+        F.try_divide(F.avg("seen"), F.avg("expected")).alias("ratio"))
+    return chosen.agg(F.count(F.lit(1)).alias("flag_days")).crossJoin(summary)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
-from transitlens.operators import context, effects, episodes, lifts, profiles, reliability, shifts, slices
+from transitlens.operators import (context, duration_summaries, effects, episodes, lifts, profiles, reliability, shifts, slices,
+                                   unusual)
 from transitlens.operators.facts import cause_breakdown as _cause_breakdown
 from transitlens.operators.facts import line_cause_daily_counts, trim_partial_month
 from transitlens.operators.inference import TEST_COLUMNS, lift_test as _lift_test
@@ -428,6 +429,26 @@ def adjusted_condition_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.adjusted_effects(staged(effects.day_cells(days, ADJUSTED_TERMS)), ADJUSTED_TERMS)
 
 
+def matched_snow_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snow days, and days after snow, against the most similar days without."""
+    days = _a(spark, data_dir, reused=True).day_context.where("in_trimmed")
+    return effects.matched_effect(days, "snow_or_prev_flag")
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days far off the same weekday in the weeks around, with their weather and calendar."""
+    a = _a(spark, data_dir, reused=True)
+    about = a.day_context.select("date", "any_weather_flag", "holiday_name", "event_name", "opponent")
+    return unusual.unusual_days(a.trimmed.select("date", "incident_count")).join(about, "date")
+
+
+def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and bad disruption lengths per line and period, from a stored table of daily summaries."""
+    summaries = duration_summaries.duration_summaries(_a(spark, data_dir).incidents)
+    return duration_summaries.duration_percentiles(
+        write_layer(summaries, _store_root(spark, data_dir), "gold", "duration_summaries"))
+
+
 # --- profiles ---------------------------------------------------------------------
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -609,14 +630,14 @@ def request_daily_counts_range(spark: SparkSession, data_dir: str, start: dt.dat
 
 # --- streams ----------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
-    """Daily table and checkpoint of the stream over a landed table, the same in every session.
+def _stream_dirs(spark: SparkSession, data_dir: str, table: str, result: str = "") -> tuple[str, str]:
+    """Result table and checkpoint of the stream over a landed table, the same in every session.
 
     A folder only gains files. A log that is one file is rewritten as a whole, which starts a new stream.
     """
     source = f"{data_dir.rstrip('/')}/{table}.parquet"
     version = _input_version(spark, data_dir, table) if is_single_file(spark, source) else "folder"
-    run = f"{_store_root(spark, data_dir)}/streams/{table}/{version}"
+    run = f"{_store_root(spark, data_dir)}/streams/{table}{result}/{version}"
     return f"{run}/table", f"{run}/checkpoint"
 
 
@@ -629,6 +650,14 @@ def daily_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_facts(spark, table)
 
 
+def incident_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the alert stream over what landed since the last call, then read the alerts."""
+    from transitlens.streaming.bursts import read_burst_alerts, start_burst_alerts
+    table, ckpt = _stream_dirs(spark, data_dir, "incident_log", "-bursts")
+    start_burst_alerts(spark, f"{data_dir.rstrip('/')}/incident_log.parquet", table, ckpt).awaitTermination()
+    return read_burst_alerts(spark, table)
+
+
 def request_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the request stream over what landed since the last call, then read the daily table."""
     from transitlens.streaming.daily import read_request_counts, start_request_counts_stream
