@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
-from transitlens.operators import (context, duration_summaries, effects, episodes, lifts, profiles, reliability, shifts, slices,
+from transitlens.operators import (backtest, context, duration_summaries, effects, episodes, lifts, profiles, reliability, shifts, slices,
                                    unusual)
 from transitlens.operators.facts import cause_breakdown as _cause_breakdown
 from transitlens.operators.facts import line_cause_daily_counts, trim_partial_month
@@ -414,13 +414,27 @@ def knock_on_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.knock_on_incidents(a.timed_incidents, a.incidents.agg(F.max("date")), a.config)
 
 
-def line_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dates on which the daily incident level of the network or a line shifted lastingly."""
+def _full_series(a: Analysis) -> DataFrame:
+    """Daily incidents of the network and each line on every date of the trimmed range."""
     from transitlens.operators.calendar import date_spine
-    a = _a(spark, data_dir)
     line_days = staged(a.incidents.groupBy("date", "line_id").agg(F.count(F.lit(1)).alias("incident_count")))
     days = date_spine(trim_partial_month(line_days.select("date").distinct()))
-    return shifts.level_shifts(shifts.series_by_day(line_days, days, a.config))
+    return shifts.series_by_day(line_days, days, a.config)
+
+
+def line_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which the daily incident level of the network or a line shifted lastingly."""
+    return shifts.level_shifts(_full_series(_a(spark, data_dir)))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the flat forecast was off over the whole history, per day ahead."""
+    return backtest.forecast_backtest(staged(rolling_mean_daily(spark, data_dir)))
+
+
+def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal smoothing beside the flat forecast for the network and each line, from every start date."""
+    return backtest.smoothed_backtest(_full_series(_a(spark, data_dir)))
 
 
 def adjusted_condition_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,6 +144,17 @@ SELECT date, incident_count,
 FROM trimmed WINDOW w AS (ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
 """)
 
+FORECAST_BACKTEST_SQL = f"""
+WITH r AS ({ROLLING_MEAN_DAILY_SQL}), c AS (
+  SELECT h, r.rolling_mean - a.incident_count AS off, a.incident_count - w.incident_count AS weekly
+  FROM r, range(1, 8) hs(h), r a, r w
+  WHERE r.rolling_mean IS NOT NULL AND a.date = r.date + CAST(h AS INT) AND w.date = a.date - 7
+)
+SELECT CAST(g.h AS INT) AS horizon, count(c.off) AS comparisons, avg(c.off) AS mean_error,
+       avg(abs(c.off)) AS mean_abs_error, avg(abs(c.weekly)) AS weekday_abs_error
+FROM range(1, 8) g(h) LEFT JOIN c ON c.h = g.h GROUP BY 1
+"""
+
 ERA_MEANS_SQL = _over_clean(f", {_TRIMMED.split('trimmed AS')[0].rstrip().rstrip(',')}" + """
 , eras(era, first_year, last_year) AS (VALUES ('pre', 2019, 2019), ('low', 2020, 2021), ('recent', 2024, 2024))
 SELECT era, first_year, last_year,
@@ -421,6 +432,7 @@ REFERENCE_SQL: dict[str, str] = {
     "season_ratio": SEASON_RATIO_SQL,
     "weekday_ratio": WEEKDAY_RATIO_SQL,
     "rolling_mean_daily": ROLLING_MEAN_DAILY_SQL,
+    "forecast_backtest": FORECAST_BACKTEST_SQL,
     "era_means": ERA_MEANS_SQL,
     "hourly_profile": HOURLY_PROFILE_SQL,
     "request_daily_counts": REQUEST_DAILY_COUNTS_SQL,
