@@ -154,16 +154,18 @@ def duration_stats(counted: DataFrame, by: Sequence[str], arm: Column | None = N
 
 def duration_profile(incidents: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Median and mean duration overall, in winter, in summer and per named line."""
-    m = F.month("date")
+    m = F.col("month")
     seg = F.array(
         F.lit("all"),
         F.when(m.isin(*config.winter_months), F.lit("winter")),
         F.when(m.isin(*config.summer_months), F.lit("summer")),
         F.when(F.col("line_name") != "Multi", F.col("line_name")),
     )
-    rows = incidents.where(F.col("duration_min").isNotNull()).select(
-        F.explode(seg).alias("segment"), "duration_min").where(F.col("segment").isNotNull())
-    counted = rows.groupBy("segment", "duration_min").agg(F.count(F.lit(1)).alias("n"))
+    # Counted before they are spread over segments, so that no incident row is multiplied.
+    cells = incidents.where(F.col("duration_min").isNotNull()).groupBy(
+        F.month("date").alias("month"), "line_name", "duration_min").agg(F.count(F.lit(1)).alias("n"))
+    counted = (cells.select(F.explode(seg).alias("segment"), "duration_min", "n").where(F.col("segment").isNotNull())
+               .groupBy("segment", "duration_min").agg(F.sum("n").alias("n")))
     g = counted.groupBy("segment").agg(*duration_stats(counted, ["segment"]))
     is_line = ~F.col("segment").isin("all", "winter", "summer")
     rank = F.row_number().over(Window.orderBy(is_line.desc(), F.col("median_min").desc(), "segment"))
@@ -183,12 +185,12 @@ def dataset_snapshot(incidents: DataFrame) -> DataFrame:
 
 def top_causes(incidents: DataFrame, k: int = 5, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """The k most frequent raw causes overall, in winter and in summer, with shares."""
-    m = F.month("date")
+    m = F.col("month")
     scope = F.array(F.lit("all"), F.when(m.isin(*config.winter_months), F.lit("winter")),
                     F.when(m.isin(*config.summer_months), F.lit("summer")))
-    rows = incidents.select(F.explode(scope).alias("scope"), F.col("cause_primary").alias("cause")
-                            ).where(F.col("scope").isNotNull())
-    g = rows.groupBy("scope", "cause").agg(F.count(F.lit(1)).alias("incident_count"))
+    cells = incidents.groupBy(F.month("date").alias("month"), F.col("cause_primary").alias("cause")).agg(F.count(F.lit(1)).alias("n"))
+    g = (cells.select(F.explode(scope).alias("scope"), "cause", "n").where(F.col("scope").isNotNull())
+         .groupBy("scope", "cause").agg(F.sum("n").alias("incident_count")))
     w = Window.partitionBy("scope")
     ranked = g.select("scope", "cause", "incident_count",
                       (F.col("incident_count") / F.sum("incident_count").over(w)).alias("share"),

@@ -38,15 +38,18 @@ class Analysis:
     With ``materialize`` (the default) the day-level tables are written once to
     the shared work folder and read back; they have at most one row per date
     (and line or cause), so the writes are small. Without it, each table is an
-    inline plan over the logs, which suits a job that reads it once.
+    inline plan over the logs, which suits a job that reads it once. With
+    ``store_incidents`` the clean incidents are stored too, for reports that count
+    them in many ways.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG,
-                 materialize: bool = True):
+                 materialize: bool = True, store_incidents: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.config = config
         self.materialize = materialize
+        self.store_incidents = store_incidents
         self.run_id = uuid.uuid4().hex
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
@@ -77,7 +80,8 @@ class Analysis:
 
     @cached_property
     def incidents(self) -> DataFrame:
-        return clean_incidents(self.raw_incidents, self.config)
+        rows = clean_incidents(self.raw_incidents, self.config)
+        return self._store(rows, "incidents") if self.store_incidents else rows
 
     @cached_property
     def timed_incidents(self) -> DataFrame:

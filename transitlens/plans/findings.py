@@ -25,8 +25,8 @@ def long_form(df: DataFrame, section: str, subject: str | None, metrics: Sequenc
 
 
 def findings_report(spark: SparkSession, data_dir: str, with_tests: bool = True) -> DataFrame:
-    """Headline numbers of every section; the sections share one set of day-level tables."""
-    with jobs.shared_analysis(spark, data_dir):
+    """Headline numbers of every section; the sections share the clean incidents and one set of day-level tables."""
+    with jobs.shared_analysis(spark, data_dir, store_incidents=True):
         return _sections(spark, data_dir, with_tests)
 
 

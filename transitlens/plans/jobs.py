@@ -53,7 +53,7 @@ def _a(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONF
 
 @contextmanager
 def shared_analysis(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG,
-                    reused: bool = True):
+                    reused: bool = True, store_incidents: bool = False):
     """Let every job called inside the block reuse one ``Analysis`` of ``data_dir``.
 
     A report that runs many jobs then builds and stores the day-level tables once.
@@ -62,7 +62,7 @@ def shared_analysis(spark: SparkSession, data_dir: str, config: AnalysisConfig =
     if key in _shared:
         yield _shared[key]
         return
-    _shared[key] = Analysis(spark, data_dir, config, materialize=reused)
+    _shared[key] = Analysis(spark, data_dir, config, materialize=reused, store_incidents=store_incidents)
     try:
         yield _shared[key]
     finally:
