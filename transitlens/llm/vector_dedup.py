@@ -5,7 +5,8 @@ In every shard a flat graph is built: each vector keeps those close neighbours t
 neighbour stands in for. A vector's neighbour lists from all its shards are united. A search walks
 from the most central vectors towards the query and then expands in all directions while it stays
 in range. Links are confirmed in double precision, and a brute-force audit measures how many of them
-were found; if too few, the shards overlap more and the search runs again.
+were found. If too few, or if the audit met too few links to tell, the shards are searched again and
+every walk is followed by an exact look through the shard; if that is not enough, shards overlap more.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ PIVOT_ROWS, MOST_PIVOTS, SHARD_ROWS, QUERIES = 1000, 8192, 2000, 64
 NEIGHBOURS, WAYS_BACK, ENTRIES, SLACK = 24, 4, 8, 0.06
 #: How much less similar than the nearest a further pivot may be. Past 4 * sqrt(2 - 2 * cosine) / 2 no link can be lost.
 OVERLAP = 0.12
+#: Vectors with links that an audit must have met for its result to count.
+ENOUGH_LINKED = 50
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -110,6 +113,13 @@ def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.
     return tuple(np.concatenate(side) for side in zip(*found)) if found else (own[:0], own[:0])
 
 
+def _completed(found: tuple[np.ndarray, np.ndarray], queries: np.ndarray, x: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The found pairs (query, vector) and all others in range."""
+    q, v = np.nonzero(queries @ x.T >= least)
+    pairs = np.unique(np.r_[found[0] * len(x) + found[1], q * len(x) + v])
+    return pairs // len(x), pairs % len(x)
+
+
 def _smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     root = ids.copy()
     while True:
@@ -120,8 +130,11 @@ def _smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.nda
             return root
 
 
-def _found_links(classes: DataFrame, least: float, overlap: float) -> DataFrame:
-    """(id, links, root): for each distinct vector the number of others in range, by shard."""
+def _found_links(classes: DataFrame, least: float, overlap: float, exact: bool = False) -> DataFrame:
+    """(id, links, root): for each distinct vector the number of others in range, by shard.
+
+    With ``exact``, what the walks did not reach is looked up by brute force within each shard.
+    """
     total = classes.count()
     share = min(1 / PIVOT_ROWS, MOST_PIVOTS / max(total, 1))
     picked = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("id").select("label", "unit").collect()
@@ -179,6 +192,8 @@ def _found_links(classes: DataFrame, least: float, overlap: float) -> DataFrame:
         # Few queries at a time, as each can have all vectors of the shard in range.
         steps = range(0, len(asked) if len(order) else 0, QUERIES)
         found = [range_search(x[order], graph, x[asked[i:i + QUERIES]], own[i:i + QUERIES], least) for i in steps]
+        if exact:
+            found = [_completed(f, x[asked[i:i + QUERIES]], x[order], least) for f, i in zip(found, steps)]
         q, v = (np.concatenate([asked[:0], *side]) for side in ([f[0] + i for f, i in zip(found, steps)], [f[1] for f in found]))
         a, b = asked[q], order[v]
         a, b = a[a != b], b[a != b]
@@ -193,8 +208,11 @@ def _found_links(classes: DataFrame, least: float, overlap: float) -> DataFrame:
     return written(pairs.groupBy(*shard, "upper", "lower").applyInArrow(search, "id long, links long, root long"), "found-links")
 
 
-def audited_recall(classes: DataFrame, links: DataFrame, least: float, queries: int = 128) -> float:
-    """The share of all links of about ``queries`` vectors that ``links`` (id, links) holds, by brute force."""
+def audited_recall(classes: DataFrame, links: DataFrame, least: float, queries: int = 1024) -> tuple[float, int]:
+    """The mean share of a vector's links that ``links`` (id, links) holds, and how many vectors it is the mean of.
+
+    About ``queries`` vectors are compared with all others; those without any link do not count.
+    """
     share = queries / max(classes.count(), 1)
     asked = classes.where(F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1 << 30)) < share * (1 << 30)).select("id", "label", "unit").collect()
     groups: dict[tuple[str, int], list] = {}
@@ -214,11 +232,12 @@ def audited_recall(classes: DataFrame, links: DataFrame, least: float, queries:
                     yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(n[rows] @ hit)], names=["id", "links"])
 
     true = classes.mapInArrow(run, "id long, links long").groupBy("id").agg(F.sum("links").alias("true"))
-    have, want = true.join(links, "id").agg(F.sum(F.least("links", "true")), F.sum("true")).first()
-    return (have or 0) / want if want else 1.0
+    share = F.least(F.coalesce("links", F.lit(0)), "true") / F.col("true")
+    recall, linked = true.where(F.col("true") > 0).join(links, "id", "left").agg(F.avg(share), F.count("*")).first()
+    return (recall if linked else 1.0), linked
 
 
-def linked_vectors(vectors: DataFrame, least: float = 0.98, least_recall: float = 0.99) -> DataFrame:
+def linked_vectors(vectors: DataFrame, least: float = 0.98, least_recall: float = 0.999) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of ``vectors`` (vec_id, embedding, label).
 
     Vectors link if their labels are equal and their cosine is at least ``least``; a component's
@@ -229,15 +248,18 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98, least_recall: float
     """
     rows = written(unit_vectors(vectors), "unit-vectors")
     classes = written(rows.dropna().distinct().groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct-vectors")
-    overlap = OVERLAP
+    overlap, exact = OVERLAP, False
     while True:
-        found = _found_links(classes, least, overlap)
+        found = _found_links(classes, least, overlap, exact)
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        recall = audited_recall(classes, links, least)
+        recall, linked = audited_recall(classes, links, least)
         logging.getLogger(__name__).info("links found: %.4f of all, with an overlap of %.2f", recall, overlap)
-        if recall >= least_recall or overlap > 2 * np.sqrt(2 - 2 * least):
+        if recall >= least_recall and (exact or linked >= ENOUGH_LINKED):
+            break
+        # With exact shards that overlap this much, no link can be lost.
+        if exact and overlap > 2 * np.sqrt(2 - 2 * least):
             break
-        overlap *= 2
+        overlap, exact = (2 * overlap if exact else overlap), True
     joined = component_ids(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     known = (classes.join(links, "id", "left").join(joined, F.col("id") == F.col("node"), "left")
              .select("label", "unit", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
