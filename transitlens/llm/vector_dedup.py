@@ -4,9 +4,9 @@ Vectors are dealt to the shards of their nearest pivots, more than one where the
 In every shard a flat graph is built: each vector keeps those close neighbours that no kept
 neighbour stands in for. A vector's neighbour lists from all its shards are united. A search walks
 from the most central vectors towards the query and then expands in all directions while it stays
-in range. Links are confirmed in double precision, and a brute-force audit measures how many of them
-were found. If too few, or if the audit met too few links to tell, the shards are searched again and
-every walk is followed by an exact look through the shard; if that is not enough, shards overlap more.
+in range. Links are confirmed in double precision, and every walk is followed by an exact look
+through the shard, since among scattered vectors walks can end early. A brute-force audit measures
+how many links were found; if too few, the shards overlap more and the search runs again.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ PIVOT_ROWS, MOST_PIVOTS, SHARD_ROWS, QUERIES = 1000, 8192, 2000, 64
 NEIGHBOURS, WAYS_BACK, ENTRIES, SLACK = 24, 4, 8, 0.06
 #: How much less similar than the nearest a further pivot may be. Past 4 * sqrt(2 - 2 * cosine) / 2 no link can be lost.
 OVERLAP = 0.12
-#: Vectors with links that an audit must have met for its result to count.
-ENOUGH_LINKED = 50
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -64,7 +62,9 @@ def pruned_graph(x: np.ndarray, degree: int = NEIGHBOURS, alpha: float = 1.2) ->
     n = len(x)
     similar = (x @ x.T).astype(np.float32)
     np.fill_diagonal(similar, -2)
-    near = np.argsort(-similar, axis=1, kind="stable")[:, :min(3 * degree, n - 1)]
+    most = min(3 * degree, n - 1)
+    near = np.argpartition(-similar, max(most - 1, 0), axis=1)[:, :most]
+    near = np.take_along_axis(near, np.argsort(-np.take_along_axis(similar, near, 1), axis=1, kind="stable"), 1)
     apart = np.sqrt(np.maximum(2 - 2 * similar, 0))
     own = np.take_along_axis(apart, near, 1)
     hidden = np.zeros(near.shape, bool)
@@ -130,11 +130,8 @@ def _smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.nda
             return root
 
 
-def _found_links(classes: DataFrame, least: float, overlap: float, exact: bool = False) -> DataFrame:
-    """(id, links, root): for each distinct vector the number of others in range, by shard.
-
-    With ``exact``, what the walks did not reach is looked up by brute force within each shard.
-    """
+def _found_links(classes: DataFrame, least: float, overlap: float) -> DataFrame:
+    """(id, links, root): for each distinct vector the number of others in range, by shard."""
     total = classes.count()
     share = min(1 / PIVOT_ROWS, MOST_PIVOTS / max(total, 1))
     picked = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("id").select("label", "unit").collect()
@@ -191,9 +188,9 @@ def _found_links(classes: DataFrame, least: float, overlap: float, exact: bool =
         own = np.searchsorted(ids[order], ids[asked]) if alone else np.full(len(asked), -1)
         # Few queries at a time, as each can have all vectors of the shard in range.
         steps = range(0, len(asked) if len(order) else 0, QUERIES)
-        found = [range_search(x[order], graph, x[asked[i:i + QUERIES]], own[i:i + QUERIES], least) for i in steps]
-        if exact:
-            found = [_completed(f, x[asked[i:i + QUERIES]], x[order], least) for f, i in zip(found, steps)]
+        rows = x[order]
+        found = [_completed(range_search(rows, graph, x[asked[i:i + QUERIES]], own[i:i + QUERIES], least), x[asked[i:i + QUERIES]], rows, least)
+                 for i in steps]
         q, v = (np.concatenate([asked[:0], *side]) for side in ([f[0] + i for f, i in zip(found, steps)], [f[1] for f in found]))
         a, b = asked[q], order[v]
         a, b = a[a != b], b[a != b]
@@ -208,8 +205,8 @@ def _found_links(classes: DataFrame, least: float, overlap: float, exact: bool =
     return written(pairs.groupBy(*shard, "upper", "lower").applyInArrow(search, "id long, links long, root long"), "found-links")
 
 
-def audited_recall(classes: DataFrame, links: DataFrame, least: float, queries: int = 1024) -> tuple[float, int]:
-    """The mean share of a vector's links that ``links`` (id, links) holds, and how many vectors it is the mean of.
+def audited_recall(classes: DataFrame, links: DataFrame, least: float, queries: int = 1024) -> float:
+    """The mean share of a vector's links that ``links`` (id, links) holds.
 
     About ``queries`` vectors are compared with all others; those without any link do not count.
     """
@@ -233,8 +230,8 @@ def audited_recall(classes: DataFrame, links: DataFrame, least: float, queries:
 
     true = classes.mapInArrow(run, "id long, links long").groupBy("id").agg(F.sum("links").alias("true"))
     share = F.least(F.coalesce("links", F.lit(0)), "true") / F.col("true")
-    recall, linked = true.where(F.col("true") > 0).join(links, "id", "left").agg(F.avg(share), F.count("*")).first()
-    return (recall if linked else 1.0), linked
+    recall = true.where(F.col("true") > 0).join(links, "id", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if recall is None else recall
 
 
 def linked_vectors(vectors: DataFrame, least: float = 0.98, least_recall: float = 0.999) -> DataFrame:
@@ -248,18 +245,16 @@ def linked_vectors(vectors: DataFrame, least: float = 0.98, least_recall: float
     """
     rows = written(unit_vectors(vectors), "unit-vectors")
     classes = written(rows.dropna().distinct().groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct-vectors")
-    overlap, exact = OVERLAP, False
+    overlap = OVERLAP
     while True:
-        found = _found_links(classes, least, overlap, exact)
+        found = _found_links(classes, least, overlap)
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        recall, linked = audited_recall(classes, links, least)
+        recall = audited_recall(classes, links, least)
         logging.getLogger(__name__).info("links found: %.4f of all, with an overlap of %.2f", recall, overlap)
-        if recall >= least_recall and (exact or linked >= ENOUGH_LINKED):
-            break
-        # With exact shards that overlap this much, no link can be lost.
-        if exact and overlap > 2 * np.sqrt(2 - 2 * least):
+        # Where shards overlap this much, no link can be lost.
+        if recall >= least_recall or overlap > 2 * np.sqrt(2 - 2 * least):
             break
-        overlap, exact = (2 * overlap if exact else overlap), True
+        overlap *= 2
     joined = component_ids(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     known = (classes.join(links, "id", "left").join(joined, F.col("id") == F.col("node"), "left")
              .select("label", "unit", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
