@@ -88,6 +88,12 @@ EXPECTED_COLUMNS = {
     'weekday_ratio': [('flag_mean', 'double'), ('baseline_mean', 'double'), ('flag_days', 'bigint'), ('baseline_days', 'bigint'), ('lift', 'double')],
     'well_covered_years': [('year', 'int'), ('incident_rows', 'bigint')],
     'yearly_rollup': [('year', 'int'), ('total_incidents', 'bigint'), ('mean_incidents_per_day', 'double'), ('day_count', 'bigint')],
+    'clean_requests': [('id_unique', 'string'), ('created_at', 'timestamp_ntz'), ('last_action_at', 'timestamp_ntz'), ('nature', 'string'), ('is_complaint', 'boolean'), ('acti_nom', 'string'), ('arrondissement', 'string'), ('provenance_originale', 'string'), ('latitude', 'double'), ('longitude', 'double'), ('source_extract', 'string')],
+    'complaint_activity_link': [('acti_nom', 'string'), ('complaint_count', 'bigint'), ('pairs', 'bigint'), ('r', 'double')],
+    'conditions_forecast': [('date', 'date'), ('incident_count', 'bigint'), ('flat_count', 'double'), ('forecast_count', 'double')],
+    'incident_row_audit': [('outcome', 'string'), ('row_count', 'bigint')],
+    'recurring_faults': [('asset_type', 'string'), ('asset_id', 'string'), ('fault_days', 'bigint'), ('repeat_days', 'bigint'), ('median_gap_days', 'double'), ('last_fault_date', 'date')],
+    'slice_facts': [('date', 'date'), ('line_name', 'string'), ('cause', 'string'), ('incident_count', 'bigint'), ('disruption_min', 'double'), ('timed_count', 'bigint'), ('snow_or_prev_flag', 'boolean'), ('heavy_rain_flag', 'boolean'), ('cold_snap_flag', 'boolean'), ('freeze_thaw_flag', 'boolean'), ('any_weather_flag', 'boolean'), ('is_holiday', 'boolean'), ('is_weekend', 'boolean'), ('is_major_event', 'boolean'), ('is_home_game', 'boolean'), ('event_name', 'string')],
 }
 
 # Jobs that write or stream as part of their work are run in their own tests.

@@ -145,3 +145,13 @@ def incident_sample(filtered: DataFrame, weather_lookup: DataFrame, calendar_loo
                    "date", "left")
          .join(weather_lookup.select("date", "any_weather_flag"), "date", "left"))
     return j.select(*SLICE_COLUMNS, "is_holiday", "is_major_event", "any_weather_flag")
+
+
+def slice_facts(incidents: DataFrame, weather_lookup: DataFrame, calendar_lookup: DataFrame,
+                config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Incidents per date, line and cause with the day's conditions, so that any slice is a sum over days."""
+    counts = (with_cause(incidents, config, others=OTHER_CAUSE).groupBy("date", "line_name", "cause")
+              .agg(F.count(F.lit(1)).alias("incident_count"), F.coalesce(F.sum("duration_min"), F.lit(0.0)).alias("disruption_min"),
+                   F.count("duration_min").alias("timed_count")))
+    return (counts.join(weather_lookup.select("date", *WEATHER_OPTIONS.values()), "date", "left")
+            .join(calendar_lookup.select("date", "is_holiday", "is_weekend", "is_major_event", "is_home_game", "event_name"), "date", "left"))

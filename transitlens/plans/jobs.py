@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from transitlens.config import DEFAULT_CONFIG, AnalysisConfig
-from transitlens.operators import (backtest, context, duration_summaries, effects, episodes, lifts, profiles, reliability, shifts, slices,
-                                   unusual)
+from transitlens.operators import (backtest, context, duration_summaries, effects, episodes, faults, lifts, profiles, reliability,
+                                   request_activities, row_audit, shifts, slices, unusual)
+from transitlens.operators.cleaning import asset_incidents
+from transitlens.operators.conditions_forecast import FLAGS as FORECAST_FLAGS
+from transitlens.operators.conditions_forecast import conditions_forecast as _conditions_forecast
 from transitlens.operators.facts import cause_breakdown as _cause_breakdown
 from transitlens.operators.facts import line_cause_daily_counts, trim_partial_month
 from transitlens.operators.inference import TEST_COLUMNS, lift_test as _lift_test
@@ -94,6 +97,20 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_layer(_a(spark, data_dir).weather, root, "silver", "clean_weather")
 
 
+def clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one typed row per service request as the silver requests table, and set unusable rows aside."""
+    log, root = _a(spark, data_dir).table("request_log"), _store_root(spark, data_dir)
+    write_layer(request_activities.rejected_requests(log), root, "quarantine", "request_log")
+    return write_layer(request_activities.clean_requests(log), root, "silver", "clean_requests")
+
+
+def incident_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what became of every row of the incident export, and set the dropped rows aside with the reason."""
+    marked = row_audit.with_drop_reason(_a(spark, data_dir).raw_incidents)
+    write_layer(marked.where("outcome is not null"), _store_root(spark, data_dir), "quarantine", "incident_log")
+    return row_audit.row_outcomes(marked)
+
+
 def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _a(spark, data_dir).daily
 
@@ -437,6 +454,13 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.smoothed_backtest(_full_series(_a(spark, data_dir)))
 
 
+def conditions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's incidents forecast a month ahead from season, weekday, calendar and weather, beside the flat forecast."""
+    a = _a(spark, data_dir, reused=True)
+    days = a.day_context.where("in_trimmed").select("date", "max_temp_c", *FORECAST_FLAGS)
+    return _conditions_forecast(days.join(reliability.rolling_mean_daily(a.trimmed), "date"))
+
+
 def adjusted_condition_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of each weather and calendar condition with the others, season and trend held equal."""
     days = _a(spark, data_dir, reused=True).day_context.where("in_trimmed")
@@ -463,6 +487,12 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         write_layer(summaries, _store_root(spark, data_dir), "gold", "duration_summaries"))
 
 
+def recurring_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles and locations with equipment faults, and how soon these come back."""
+    a = _a(spark, data_dir)
+    return faults.recurring_faults(asset_incidents(a.raw_incidents, a.config), a.config)
+
+
 # --- profiles ---------------------------------------------------------------------
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,6 +605,14 @@ def complaint_incident_correlation(spark: SparkSession, data_dir: str) -> DataFr
                                        "complaint_count", "incident_count", 30)
 
 
+def complaint_activity_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of complaint rise and fall with incidents, weekday and season taken out."""
+    a = _a(spark, data_dir)
+    requests = request_activities.clean_requests(a.table("request_log"), ("created_at", "is_complaint", "acti_nom"))
+    complaints = requests.where("is_complaint").select("acti_nom", F.to_date("created_at").alias("date"))
+    return request_activities.activity_link(complaints, staged(a.trimmed))
+
+
 def request_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.request_yearly_summary(daily_with_requests(spark, data_dir))
 
@@ -620,6 +658,13 @@ def slice_summary(spark: SparkSession, data_dir: str, sel: slices.Slice = EXAMPL
         slices.qualifying_days(a.daily, a.weather_lookup, a.calendar_lookup, sel))
 
 
+def slice_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gold table from which any slice of incidents can be summed."""
+    a = _a(spark, data_dir, reused=True)
+    return write_layer(slices.slice_facts(a.incidents, a.weather_lookup, a.calendar_lookup, a.config),
+                       _store_root(spark, data_dir), "gold", "slice_facts")
+
+
 def incident_sample(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     a = _a(spark, data_dir, reused=True)
     f = slices.filter_incidents(a.incidents, a.weather_lookup, a.calendar_lookup, SAMPLE_SLICE, a.config)

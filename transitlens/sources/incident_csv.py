@@ -15,15 +15,25 @@ _LATIN1_C1 = "".join(chr(b) for b in (
 _CP1252_C1 = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
 
 
+def write_incident_csv(rows: DataFrame, path: str, sep: str = ";") -> None:
+    """Write text columns the way the export is landed; characters that cp1252 lacks become ``?``."""
+    lacking = f"[^\\x{{00}}-\\x{{7F}}\\x{{A0}}-\\x{{FF}}{_CP1252_C1}]"
+    as_bytes = [F.translate(F.regexp_replace(F.col(f"`{c}`"), lacking, "?"), _CP1252_C1, _LATIN1_C1).alias(c) for c in rows.columns]
+    (rows.select(*as_bytes).write.option("header", True).option("sep", sep).option("encoding", "ISO-8859-1").option("escape", '"')
+     .option("quoteAll", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def read_incident_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read the export with every column as text, decoding cp1252.
 
     Spark's CSV reader has no cp1252 charset, so the file is read as ISO-8859-1 and
-    the 0x80-0x9F block is translated to its cp1252 characters.
+    the 0x80-0x9F block is translated to its cp1252 characters. Quoted values may hold
+    separators, doubled quotes and line breaks, so each file is read by one task.
     """
     raw = (
         spark.read.option("header", True).option("sep", sep)
-        .option("encoding", "ISO-8859-1").option("inferSchema", False).csv(path)
+        .option("encoding", "ISO-8859-1").option("inferSchema", False)
+        .option("multiLine", True).option("escape", '"').csv(path)
     )
     return raw.select(*[F.translate(F.col(f"`{c}`"), _LATIN1_C1, _CP1252_C1).alias(c)
                         for c in raw.columns])
