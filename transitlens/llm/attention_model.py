@@ -16,6 +16,7 @@ SCORED, CONTEXT = 32, 16
 FAR = np.float32(-1e9)
 #: Groups of tokens by which a token's neighbours are counted.
 GROUPS = 32
+WEIGHTS = ("q", "k", "v", "mix", "last", "gap", "bias")
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -40,6 +41,22 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(exists, begin[:, None] + place, 0), exists, exists[:, CONTEXT:]
 
 
+def training_windows(ids: np.ndarray, lengths: np.ndarray, wanted: np.ndarray, phase: np.ndarray) -> np.ndarray:
+    """``wanted`` windows of each text, spread evenly over it: rows of CONTEXT + SCORED + 1 ids, -1 where the text has none.
+
+    Short texts give a window too. ``phase`` moves the choice, so that texts differ in the part they show.
+    """
+    counts = -(-(lengths - 1) // SCORED)
+    text = np.repeat(np.arange(len(lengths)), counts)
+    place, n = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts), counts[text]
+    turned = (place + phase[text] % np.maximum(n, 1)) % np.maximum(n, 1)
+    taken = (turned + 1) * wanted[text] // n > turned * wanted[text] // n
+    text, at = text[taken], place[taken, None] * SCORED + np.arange(-CONTEXT, SCORED + 1)
+    inside = (at >= 0) & (at < lengths[text][:, None])
+    begin = (np.cumsum(lengths) - lengths)[text]
+    return np.where(inside, ids[np.where(inside, begin[:, None] + at, 0)].astype(np.int32), -1)
+
+
 def neighbours(ids: np.ndarray, lengths: np.ndarray, vocabulary: int) -> np.ndarray:
     """How often tokens of each of GROUPS random groups stand near each token, over texts one after another."""
     group = np.random.default_rng(3).integers(0, GROUPS, vocabulary)
@@ -113,37 +130,52 @@ class AttentionModel:
         out += p["bias"]
         return out, x, q, k, v, attention, seen, gap
 
-    def fit(self, samples: np.ndarray, near: np.ndarray, counts: np.ndarray) -> AttentionModel:
-        """Take classes and first vectors from the whole corpus (``near``, ``counts``); train on rows of SCORED + CONTEXT + 1 ids."""
-        self.group_tokens(near, counts)
-        rng, p = np.random.default_rng(self.seed), self.p
-        mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-        for step in range(1, self.steps + 1 if len(samples) else 1):
-            rows = samples[rng.integers(0, len(samples), self.batch)]
-            ids, exists = rows[:, :-1], np.arange(SCORED + CONTEXT) >= rng.integers(0, CONTEXT + 1, (self.batch, 1))
-            error, x, q, k, v, attention, seen, gap = self.forward(ids, exists)
-            error, late, root = _softmax(error), x[:, CONTEXT:], np.float32(self.width ** 0.5)
-            np.put_along_axis(error, (c := self.token_class[rows[:, CONTEXT + 1:], None]), np.take_along_axis(error, c, 2) - 1, 2)
-            error /= self.batch * SCORED
-            back = error @ p["mix"].T
-            grad_attention = np.matmul(back, v.transpose(0, 2, 1))
-            grad_attention = attention * (grad_attention - (grad_attention * attention).sum(-1, keepdims=True))
-            grad_q, grad_k = np.matmul(grad_attention, k), np.matmul(grad_attention.transpose(0, 2, 1), q)
-            grad_v = np.matmul(attention.transpose(0, 2, 1), back)
+    def step(self, rows: np.ndarray, moments: dict, rate: float, vectors: bool) -> None:
+        """Improve the weights on ``rows`` of ``training_windows``; token vectors only if ``vectors``."""
+        p, root = self.p, np.float32(self.width ** 0.5)
+        ids, following = np.maximum(rows[:, :-1], 0), rows[:, CONTEXT + 1:]
+        error, x, q, k, v, attention, seen, gap = self.forward(ids, rows[:, :-1] >= 0)
+        error, late, asked = _softmax(error), x[:, CONTEXT:], following >= 0
+        c = self.token_class[np.maximum(following, 0), None]
+        np.put_along_axis(error, c, np.take_along_axis(error, c, 2) - 1, 2)
+        error *= (asked / np.float32(asked.sum()))[..., None]
+        back = error @ p["mix"].T
+        grad_attention = np.matmul(back, v.transpose(0, 2, 1))
+        grad_attention = attention * (grad_attention - (grad_attention * attention).sum(-1, keepdims=True))
+        grad_q, grad_k = np.matmul(grad_attention, k), np.matmul(grad_attention.transpose(0, 2, 1), q)
+        grad_v = np.matmul(attention.transpose(0, 2, 1), back)
+        grads = {"q": np.einsum("btd,bte->de", late, grad_q) / root, "k": np.einsum("btd,bte->de", x, grad_k),
+                 "v": np.einsum("btd,bte->de", x, grad_v), "mix": np.einsum("btd,btc->dc", seen, error),
+                 "last": np.einsum("btd,btc->dc", late, error), "bias": error.sum((0, 1)),
+                 "gap": np.bincount(np.maximum(gap, 0).ravel(), np.where(gap >= 0, grad_attention.sum(0), 0).ravel(), SCORED + CONTEXT)}
+        if vectors:
             grad_x = grad_k @ p["k"].T + grad_v @ p["v"].T
             grad_x[:, CONTEXT:] += grad_q @ p["q"].T / root + error @ p["last"].T
-            grads = {"q": np.einsum("btd,bte->de", late, grad_q) / root, "k": np.einsum("btd,bte->de", x, grad_k),
-                     "v": np.einsum("btd,bte->de", x, grad_v), "mix": np.einsum("btd,btc->dc", seen, error),
-                     "last": np.einsum("btd,btc->dc", late, error), "bias": error.sum((0, 1)),
-                     "gap": np.bincount(np.maximum(gap, 0).ravel(), np.where(gap >= 0, grad_attention.sum(0), 0).ravel(), SCORED + CONTEXT)}
-            for name, g in grads.items():
-                mean[name] = 0.9 * mean[name] + 0.1 * g
-                square[name] = 0.99 * square[name] + 0.01 * g * g
-                move = mean[name] / (1 - 0.9 ** step) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
-                p[name] = (p[name] - self.rate * (1 - step / (self.steps + 1)) * move).astype(np.float32)
+        done = moments["steps"] = moments.get("steps", 0) + 1
+        for name, g in grads.items():
+            mean, square = moments.get(name, (0, 0))
+            mean, square = moments[name] = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
+            move = mean / (1 - 0.9 ** done) / (np.sqrt(square / (1 - 0.99 ** done)) + 1e-8)
+            p[name] = (p[name] - rate * move).astype(np.float32)
+        if vectors:
             np.add.at(p["x"], ids.ravel(), -20 * self.rate * grad_x.reshape(-1, self.width))
+
+    def fit(self, samples: np.ndarray, near: np.ndarray, counts: np.ndarray) -> AttentionModel:
+        """Take classes and first vectors from the whole corpus (``near``, ``counts``); train on ``samples`` of windows."""
+        self.group_tokens(near, counts)
+        rng, moments = np.random.default_rng(self.seed), {}
+        for step in range(1, self.steps + 1 if len(samples) else 1):
+            self.step(samples[rng.integers(0, len(samples), self.batch)], moments, self.rate * (1 - step / (self.steps + 1)), vectors=True)
         return self
 
+    def weights(self) -> np.ndarray:
+        """All weights but the token vectors, one after another."""
+        return np.concatenate([self.p[name].ravel() for name in WEIGHTS])
+
+    def set_weights(self, values: np.ndarray) -> None:
+        parts = np.split(values, np.cumsum([self.p[name].size for name in WEIGHTS])[:-1])
+        self.p |= {name: part.reshape(self.p[name].shape).astype(np.float32) for name, part in zip(WEIGHTS, parts)}
+
     def log10_scores(self, ids: np.ndarray, lengths: np.ndarray, batch: int = 128) -> np.ndarray:
         """The log10 probability of each text's tokens after its first one."""
         place, exists, scored = windows(lengths)
