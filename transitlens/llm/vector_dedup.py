@@ -26,7 +26,7 @@ from transitlens.llm.work_tables import written
 #: Vectors for each pivot, pivots at most (a few MB to broadcast), vectors that one task searches
 #: together, and queries that it answers at a time.
 PIVOT_ROWS, MOST_PIVOTS, SHARD_ROWS, QUERIES = 1000, 8192, 2000, 64
-NEIGHBOURS, WAYS_BACK, ENTRIES, SLACK = 24, 4, 8, 0.06
+NEIGHBOURS, WAYS_BACK, ENTRIES, SLACK = 16, 4, 8, 0.06
 #: How much less similar than the nearest a further pivot may be. Past 4 * sqrt(2 - 2 * cosine) / 2 no link can be lost.
 OVERLAP = 0.12
 
@@ -60,18 +60,18 @@ def pruned_graph(x: np.ndarray, degree: int = NEIGHBOURS, alpha: float = 1.2) ->
     than the vector itself. Free places go to the nearest ones left out.
     """
     n = len(x)
-    similar = (x @ x.T).astype(np.float32)
+    x = x.astype(np.float32)
+    similar = x @ x.T
     np.fill_diagonal(similar, -2)
-    most = min(3 * degree, n - 1)
-    near = np.argpartition(-similar, max(most - 1, 0), axis=1)[:, :most]
+    most = min(2 * degree, n - 1)
+    near = np.argpartition(similar, n - most - 1, axis=1)[:, n - most:]
     near = np.take_along_axis(near, np.argsort(-np.take_along_axis(similar, near, 1), axis=1, kind="stable"), 1)
-    apart = np.sqrt(np.maximum(2 - 2 * similar, 0))
-    own = np.take_along_axis(apart, near, 1)
+    # Of unit vectors, 1 - cosine is half the squared distance.
+    own = 1 - np.take_along_axis(similar, near, 1)
     hidden = np.zeros(near.shape, bool)
-    for k in range(near.shape[1]):
-        covers = ~hidden[:, k, None] & (alpha * apart[near[:, k, None], near] <= own)
-        covers[:, :k + 1] = False
-        hidden |= covers
+    for k in range(near.shape[1] - 1):
+        others = near[:, k + 1:]
+        hidden[:, k + 1:] |= ~hidden[:, k, None] & (alpha ** 2 * (1 - similar[near[:, k, None], others]) <= own[:, k + 1:])
     order = np.argsort(hidden, axis=1, kind="stable")[:, :degree]
     out = np.full((n, degree), -1)
     out[:, :order.shape[1]] = np.take_along_axis(near, order, 1)
