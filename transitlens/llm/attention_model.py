@@ -144,9 +144,12 @@ class AttentionModel:
         grad_attention = attention * (grad_attention - (grad_attention * attention).sum(-1, keepdims=True))
         grad_q, grad_k = np.matmul(grad_attention, k), np.matmul(grad_attention.transpose(0, 2, 1), q)
         grad_v = np.matmul(attention.transpose(0, 2, 1), back)
-        grads = {"q": np.einsum("btd,bte->de", late, grad_q) / root, "k": np.einsum("btd,bte->de", x, grad_k),
-                 "v": np.einsum("btd,bte->de", x, grad_v), "mix": np.einsum("btd,btc->dc", seen, error),
-                 "last": np.einsum("btd,btc->dc", late, error), "bias": error.sum((0, 1)),
+
+        def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+
+        grads = {"q": product(late, grad_q) / root, "k": product(x, grad_k), "v": product(x, grad_v),
+                 "mix": product(seen, error), "last": product(late, error), "bias": error.sum((0, 1)),
                  "gap": np.bincount(np.maximum(gap, 0).ravel(), np.where(gap >= 0, grad_attention.sum(0), 0).ravel(), SCORED + CONTEXT)}
         if vectors:
             grad_x = grad_k @ p["k"].T + grad_v @ p["v"].T
