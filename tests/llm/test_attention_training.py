@@ -1,11 +1,12 @@
 """The attention model learns from windows of every text, short ones included."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from transitlens.llm.attention_model import CONTEXT, SCORED, training_windows
+from transitlens.llm.attention_model import CONTEXT, SCORED, AttentionModel, training_windows
 from transitlens.llm.queries import tokenizer_path
-from transitlens.llm.text_scoring import scored_texts
+from transitlens.llm.text_scoring import scored_texts, text_windows, trained_on_all
 
 
 def test_windows_hold_the_text_around_them():
@@ -30,3 +31,16 @@ def test_order_of_words_counts(spark, length):
     rows += [(900, " ".join(["red", "blue"] * (length // 2)), False), (901, " ".join(["red"] * (length // 2) + ["blue"] * (length // 2)), False)]
     score = {r.doc_id: r.score for r in scored_texts(spark.createDataFrame(rows, "doc_id long, text string, learned boolean"), tokenizer_path()).collect()}
     assert score[900] > score[901] + 1 and score[900] > -1.5
+
+
+def test_every_token_is_learnt_from(spark):
+    """A long text gives all its windows, and the vectors of all its tokens are trained."""
+    ids = np.random.default_rng(2).permutation(3000).astype(np.uint16)
+    part = pa.RecordBatch.from_pydict({"text_key": pa.array([7 << 20]), "ids": pa.array([ids.tobytes()], pa.binary())})
+    rows = text_windows(part)
+    assert sorted(rows[:, CONTEXT + 1:][rows[:, CONTEXT + 1:] >= 0]) == sorted(ids[1:])
+    model = AttentionModel().fit(rows[:0], np.random.default_rng(3).integers(1, 9, (3001, 32)), np.ones(3001))
+    before = model.p["x"].copy()
+    texts = spark.createDataFrame([(7 << 20, bytearray(ids.tobytes()))], "text_key long, ids binary")
+    moved = (trained_on_all(texts, model).p["x"] != before).any(1)
+    assert moved[ids[:-1]].all() and not moved[3000]
