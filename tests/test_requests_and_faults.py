@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from transitlens.operators import request_activities
 from transitlens.operators.cleaning import asset_incidents, clean_incidents
 from transitlens.operators.faults import recurring_faults
 from transitlens.operators.request_activities import activity_link, clean_requests, rejected_requests
@@ -42,6 +43,16 @@ def test_clean_requests(spark):
     assert clean_requests(log.limit(0)).count() == 0
 
 
+def test_longer_request_logs_have_more_tasks(spark, monkeypatch):
+    """Rows are dealt out before they are sorted, so a task's share does not grow with the log."""
+    monkeypatch.setattr(request_activities, "ROWS_A_TASK", 50)
+    for n in (40, 1000):
+        log = requests(spark, [{"id_unique": str(i // 2), "dds_date_creation": "2021-03-04T05:06:07", "source_extract": "ab"[i % 2]} for i in range(n)])
+        cleaned = clean_requests(log)
+        assert cleaned.rdd.getNumPartitions() == -(-n // 50)
+        assert [r.source_extract for r in cleaned.collect()] == ["b"] * (n // 2)
+
+
 def test_activity_link(spark):
     rng = np.random.default_rng(1)
     first = dt.date(2021, 1, 1)

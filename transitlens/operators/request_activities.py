@@ -11,6 +11,10 @@ from transitlens.config import COMPLAINT_NATURES
 from transitlens.functions.dates import decimal_number, parse_iso_timestamp
 
 REQUEST_FIELDS = ("nature", "is_complaint", "acti_nom", "arrondissement", "provenance_originale", "latitude", "longitude", "source_extract")
+#: Rows that a task compares, while that makes no more than MOST_PARTS partitions; and at most.
+ROWS_A_TASK, MOST_ROWS = 250_000, 2_000_000
+#: Up to so many partitions Spark writes rows out as they come, without holding them in memory.
+MOST_PARTS = 200
 LINK_SCHEMA = "acti_nom string, complaint_count long, pairs long, r double"
 
 
@@ -18,13 +22,18 @@ def clean_requests(log: DataFrame, fields: tuple[str, ...] = ("created_at", "las
     """One typed row per ``id_unique`` with a valid creation stamp, and of its columns those in ``fields``.
 
     Of several rows with one id the one whose extract sorts last counts, so corrections replace the archive.
+    Texts are compared in sorted rows. They are dealt out by id first, to more tasks the longer the log is, so
+    that no task has to sort a whole part of the log.
     """
     typed = log.withColumns({
         "created_at": parse_iso_timestamp(F.col("dds_date_creation")), "last_action_at": parse_iso_timestamp(F.col("date_derniere_action")),
         "is_complaint": F.coalesce(F.col("nature").isin(*COMPLAINT_NATURES), F.lit(False)),
         "latitude": F.nullif(decimal_number(F.col("loc_lat")), F.lit(0.0)), "longitude": F.nullif(decimal_number(F.col("loc_long")), F.lit(0.0))})
     newest = F.max(F.struct(F.col("source_extract").alias("extract"), *fields)).alias("newest")
-    return typed.where("created_at is not null").groupBy("id_unique").agg(newest).select("id_unique", *[f"newest.{c}" for c in fields])
+    rows = log.count()
+    parts = max(1, min(-(-rows // ROWS_A_TASK), MOST_PARTS), -(-rows // MOST_ROWS))
+    dealt = typed.where("created_at is not null").select("id_unique", *dict.fromkeys(("source_extract", *fields))).repartition(parts, "id_unique")
+    return dealt.groupBy("id_unique").agg(newest).select("id_unique", *[f"newest.{c}" for c in fields])
 
 
 def rejected_requests(log: DataFrame) -> DataFrame:
