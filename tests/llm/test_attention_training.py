@@ -1,5 +1,8 @@
 """The attention model learns from windows of every text, short ones included."""
 
+import pickle
+from time import thread_time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -44,3 +47,41 @@ def test_every_token_is_learnt_from(spark):
     texts = spark.createDataFrame([(7 << 20, bytearray(ids.tobytes()))], "text_key long, ids binary")
     moved = (trained_on_all(texts, model).p["x"] != before).any(1)
     assert moved[ids[:-1]].all() and not moved[3000]
+
+
+def small_model() -> AttentionModel:
+    rng = np.random.default_rng(6)
+    return AttentionModel().fit(np.zeros((0, CONTEXT + SCORED + 1), np.int32), rng.integers(1, 9, (40000, 32)), rng.integers(1, 99, 40000))
+
+
+def test_a_model_sent_to_a_task_learns_as_fast():
+    """Tasks get the model pickled, which must not make its steps slower."""
+    here, moments = small_model(), ({}, {})
+    sent = pickle.loads(pickle.dumps(here))
+    rows = np.random.default_rng(7).integers(0, 40000, (64, CONTEXT + SCORED + 1)).astype(np.int32)
+    took = [[], []]
+    for _ in range(15):
+        for k, model in enumerate((here, sent)):
+            began = thread_time()
+            for _ in range(4):
+                model.step(rows, moments[k], 0.002)
+            took[k].append(thread_time() - began)
+    assert min(took[1]) < 1.5 * min(took[0])
+
+
+def test_token_vectors_follow_the_slope_of_the_scores():
+    """A step moves a token's vector by what a small change of it does to the text's score."""
+    model, rng = small_model(), np.random.default_rng(5)
+    ids = rng.integers(0, 30, 75).astype(np.uint16)
+    lengths = np.array([len(ids)])
+    rows = training_windows(ids, lengths, -(-(lengths - 1) // SCORED), np.zeros(1, int))
+    slope = np.zeros((30, model.width))
+    for token, i in np.ndindex(slope.shape):
+        for way in (0.02, -0.02):
+            model.p["x"][token, i] += np.float32(way)
+            slope[token, i] += model.log10_scores(ids, lengths)[0] * np.log(10) / (len(ids) - 1) / (2 * way)
+            model.p["x"][token, i] -= np.float32(way)
+    before = model.p["x"].copy()
+    model.step(rows, {}, 0.0)
+    moved = (model.p["x"] - before)[:30] / (20 * model.rate)
+    assert np.abs(moved).max() > 0.01 and np.allclose(moved, slope, atol=2e-4)
