@@ -1,12 +1,16 @@
 """Burst alerts while files arrive in any order, with late rows, repeats and restarts."""
 
+import contextlib
 import datetime as dt
+import io
 
 import numpy as np
 import pytest
 
+from transitlens.operators.cleaning import timed_incidents
 from transitlens.plans import jobs
 from transitlens.plans.analysis import Analysis
+from transitlens.streaming import bursts as burst_stream
 from transitlens.streaming.bursts import read_burst_alerts, start_burst_alerts
 
 NAMES = {1: "Green", 2: "Orange", 4: "Yellow", 5: "Blue"}
@@ -53,3 +57,26 @@ def test_late_rows_change_alerts_across_restarts(spark, tmp_path):
         alerts.append({tuple(r) for r in read_burst_alerts(spark, table).collect()})
         assert alerts[-1] == bursts(landed)
     assert len(alerts[-1]) and any(a - b for a, b in zip(alerts, alerts[1:]))
+
+
+def test_only_later_batches_join_earlier_runs(spark, tmp_path, monkeypatch):
+    """Made-up incidents with repeats and without ids, lines or clocks; the first batch has nothing to join."""
+    names = ["incident_id", "incident_type", "line", "calendar_date", "time_start"]
+    rows = [(name, "T", line, "2024-02-29", clock) for line in ("Ligne verte", None) for name, clock in
+            ((None, "08:00"), (None, "08:00"), ("", "08:10"), ("a", "08:10"), ("a", "08:25"), ("b", None), ("c", "23:59"), ("d", "00:05"))]
+    merged, plans = burst_stream.merged_runs, []
+
+    def watched(*given):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            merged(*given).explain()
+        plans.append(plan.getvalue())
+        return merged(*given)
+
+    monkeypatch.setattr(burst_stream, "merged_runs", watched)
+    source, table, checkpoint = (str(tmp_path / x) for x in ("in", "table", "checkpoint"))
+    for some in (rows[:0], rows, [("e", "T", "Ligne verte", "2024-02-29", "24:15"), *rows[:2]]):
+        spark.createDataFrame(some, ", ".join(f"{n} string" for n in names)).coalesce(1).write.mode("append").parquet(source)
+        start_burst_alerts(spark, source, table, checkpoint).awaitTermination()
+        landed = timed_incidents(spark.read.parquet(source)).collect()
+        assert {tuple(r) for r in read_burst_alerts(spark, table).collect()} == bursts(landed)
+    assert "Join" not in plans[0] and all("Join" in plan for plan in plans[1:]) and len(plans) == 3

incident_burst_alerts: leave merging out of the first batch

Symptom: loading the whole incident export as the first batch took more CPU for merging runs than for reading the export.
Evidence: the first batch has no earlier runs, but the planner could not tell, so it joined with an empty table and removed repeated incidents five times. Over 420,000 rows: 24 exchanges, 4 sort-merge joins, 1726 JVM and 34 Python CPU seconds a GB, 71 GC seconds a GB, 51 MB shuffled.
Fix: the empty table of earlier runs is now known to be empty when the batch is planned, so its joins are left out. Later batches merge as before.
Effect: at 1 GB of input CPU 890 -> 419 s, shuffle 0.44 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1423 -> 783 s, shuffle 1.66 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 911 -> 428 s, shuffle 0.44 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -72,7 +72,8 @@ def start_burst_alerts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        before = session.createDataFrame([], RUNS)
+        # The limit tells the planner that the first batch has no runs to merge with, so it leaves out their joins.
+        before = session.createDataFrame([], RUNS).limit(0)
         if batch_id:
             log = _log_since_full(session, table_dir, StructType.fromDDL(f"{RUNS}, {BATCH_COLUMN} long"), batch_id - 1)
             before = _latest(log, "run", VALUES).where("incident_count > 0")
