@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from transitlens.llm import vector_dedup
 from transitlens.llm.vector_dedup import linked_vectors
 
 
@@ -21,3 +22,21 @@ def test_links_of_scattered_vectors_equal_brute_force(spark, n, label_of):
                                                 "vec_id long, embedding array<double>, label string"), 0.98).collect()
     assert {r.vec_id: r.n_links for r in rows} == dict(enumerate(hit.sum(1).tolist()))
     assert {r.vec_id for r in rows if not r.kept} == {i for i in range(1, n) if hit[i, :i].any()}
+
+
+def test_one_vector_with_many_neighbours_does_not_lengthen_other_searches(monkeypatch):
+    """A circle of vectors, each next to two others; the first is also a neighbour of all."""
+    n = 400
+    turn = np.arange(n) * 2 * np.pi / n
+    x = np.c_[np.cos(turn), np.sin(turn)]
+    lists = [sorted({(i - 1) % n, (i + 1) % n}) for i in range(n)]
+    lists[0] = list(range(1, n))
+    near, bounds = np.concatenate(lists), np.r_[0, np.cumsum([len(v) for v in lists])]
+    compared, cosines = [], vector_dedup._cosines
+    monkeypatch.setattr(vector_dedup, "_cosines", lambda queries, x, q, v: compared.append(len(q)) or cosines(queries, x, q, v))
+    asked = np.arange(100, 140)
+    least = np.cos(3.5 * 2 * np.pi / n)
+    monkeypatch.setattr(vector_dedup, "SLACK", 0)
+    q, v = vector_dedup.range_search(x, near, bounds, x[asked], asked, least)
+    assert sorted(zip(q.tolist(), v.tolist())) == [(i, int(a) + d) for i, a in enumerate(asked) for d in range(-3, 4)]
+    assert sum(compared) < n * len(asked) / 4
