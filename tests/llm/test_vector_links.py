@@ -40,3 +40,13 @@ def test_one_vector_with_many_neighbours_does_not_lengthen_other_searches(monkey
     q, v = vector_dedup.range_search(x, near, bounds, x[asked], asked, least)
     assert sorted(zip(q.tolist(), v.tolist())) == [(i, int(a) + d) for i, a in enumerate(asked) for d in range(-3, 4)]
     assert sum(compared) < n * len(asked) / 4
+
+
+def test_vectors_that_cannot_be_compared_have_no_unit(spark):
+    odd = [None, [], [0.0, 0.0], [float("nan"), 1.0], [1.0, None], [None], [float("inf"), 1.0]]
+    good = [[3.0, 4.0], [-2.0], [0.0, 1e-320], [1e308, 1e308]]
+    rows = [(i, v, "a") for i, v in enumerate([*odd, *good, *odd])] + [(None, [3.0, 4.0], None)]
+    got = vector_dedup.unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string").coalesce(1)).collect()
+    units = [None if r.unit is None else np.frombuffer(r.unit).tolist() for r in got]
+    assert [(r.vec_id, r.label) for r in got] == [(i, label) for i, _, label in rows]
+    assert units == [None] * 7 + [[0.6, 0.8], [-1.0], [0.0, 1.0], pytest.approx([0.5 ** 0.5] * 2)] + [None] * 7 + [[0.6, 0.8]]
